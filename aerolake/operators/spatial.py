@@ -196,7 +196,9 @@ def match_readings(readings: DataFrame, neighbours: DataFrame, instances: DataFr
 
     days = readings.select(*SITE, F.to_date("timestamp").alias("day")).distinct()
     sd = days.join(site_info, SITE, "left" if keep_unmatched else "inner")
-    sd = sd.withColumn("_dc", F.least(F.greatest("day", "first_day"), "last_day")).drop("first_day", "last_day")
+    # greatest/least skip nulls, so an untimed reading day must stay null explicitly.
+    clamp = F.when(F.col("day").isNotNull(), F.least(F.greatest("day", "first_day"), "last_day"))
+    sd = sd.withColumn("_dc", clamp).drop("first_day", "last_day")
     ivd = iv.drop("first_day", "last_day").withColumnRenamed("day", "_dc")
     sd = sd.join(ivd, [*SITE, "_dc"], "left").drop("_dc")
 
