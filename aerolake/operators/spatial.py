@@ -8,11 +8,14 @@ Plan shape, chosen for scale:
   copied. The join shuffles both sides by bucket and adaptive execution may split a dense bucket.
   The exact distance filter and a top-k window follow; Spark applies the k-limit per map task
   before shuffling by site, so only k candidates per site and task cross the network.
-* Interpolation runs once per distinct site and forecast instance, not per reading.
-* Time matching never joins a reading to every forecast time. Per site, the forecast times split
-  the time axis into nearest-time intervals; the intervals are cut into UTC days and readings are
-  joined to them on (site, day) with a range predicate. A station with a third of all rows is
-  spread over its days, and no per-station window over readings is needed.
+* Time matching never joins a reading to every forecast time. A site's candidate times depend
+  only on its set of neighbour cells, so each distinct cell set gets one timeline; its forecast
+  times split the time axis into nearest-time intervals, which are cut into UTC days.
+* Work is sized by distinct (site, reading day), never by sites x forecast times: those site-days
+  pick up their candidate intervals, weather is interpolated only for the (site, instance) pairs
+  they name, and the readings are then joined once on (site, day) with a range predicate. A
+  station holding a third of all rows is spread over its days, and no per-station window over
+  readings is needed.
 """
 
 from __future__ import annotations
@@ -126,46 +129,44 @@ def idw_interpolate(neighbours: DataFrame, forecast: DataFrame,
                     "variable", "value", "cells_used"))
 
 
-def site_instances(neighbours: DataFrame, forecast: DataFrame, variables: list[str],
-                   match_variable: str = K.PRIMARY_VARIABLE) -> DataFrame:
-    """Wide interpolated weather per site and forecast instance (cycle, forecast time), one column
-    ``forecast_<variable>`` per variable, for the instances where ``match_variable`` has a row at
-    one of the site's cells. One aggregation computes every variable at once."""
-    wanted = list(dict.fromkeys([*variables, match_variable]))
-    rows = attach_weather(neighbours, forecast, wanted)
-    aggs = []
-    for v in variables:
-        val, _ = _idw(F.col("value"), F.col("distance_km"), F.col("variable") == v)
-        aggs.append(val.alias(f"forecast_{v}"))
-    aggs.append(F.count_if(F.col("variable") == match_variable).alias("_match_rows"))
-    wide = rows.groupBy(*SITE, *CYCLE, "forecast_time").agg(*aggs)
-    return (wide.filter(F.col("_match_rows") > 0).drop("_match_rows")
-            .withColumn("ft", AF.parse_timestamp("forecast_time"))
-            .filter(F.col("ft").isNotNull()))
-
-
 # ---------------------------------------------------------------------------- time matching
 def _micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
-def nearest_time_intervals(instances: DataFrame, value_cols: list[str]) -> DataFrame:
-    """Per site, the interval of reading times for which each forecast time is the nearest.
+def cell_sets(neighbours: DataFrame) -> DataFrame:
+    """Each site's neighbour cells as one sorted array (``cells``), the key of its time structure:
+    sites that share their cells share their forecast times, so timelines are built once per set."""
+    return neighbours.groupBy(*SITE).agg(F.array_sort(F.collect_list(F.struct(*CELL))).alias("cells"))
 
-    For sorted distinct times t1 < ... < tn of a site, time ti wins readings r with
-    ``(t(i-1) + ti)/2 < r <= (ti + t(i+1))/2`` (ties go to the earlier time); the outer intervals
-    are unbounded. Among cycles that share a forecast time, the later cycle wins. Bounds are kept as
-    doubled microseconds (``lo2``, ``hi2``) so midpoints stay exact integers. Each interval is cut
-    into the UTC days it touches (``day``) for an equi-join with readings."""
+
+def set_timelines(sets: DataFrame, forecast: DataFrame, match_variable: str) -> DataFrame:
+    """Per cell set, the forecast instances at which one of its cells has a ``match_variable`` row:
+    one row per distinct forecast time, carrying the latest cycle that offers it."""
+    cell_times = (forecast.filter(F.col("variable") == match_variable)
+                  .select(*CELL, *CYCLE, AF.parse_timestamp("forecast_time").alias("ft"))
+                  .filter(F.col("ft").isNotNull()).distinct())
+    members = sets.select("cells").distinct().select("cells", F.inline("cells"))
+    st = members.join(cell_times, CELL, "inner")
     start = AF.cycle_start("cycle_date", "cycle_hour")
-    per_time = instances.groupBy(*SITE, "ft").agg(
-        F.max_by(F.struct("cycle_date", "cycle_hour", *value_cols),
-                 F.struct(start.alias("s"), F.col("cycle_date"), F.col("cycle_hour"))).alias("_b"))
-    w = Window.partitionBy(*SITE).orderBy("ft")
+    return st.groupBy("cells", "ft").agg(
+        F.max_by(F.struct(*CYCLE), F.struct(start.alias("s"), F.col("cycle_date"), F.col("cycle_hour"))).alias("_c")
+    ).select("cells", "ft", F.col("_c.cycle_date").alias("cycle_date"), F.col("_c.cycle_hour").alias("cycle_hour"))
+
+
+def nearest_time_intervals(timelines: DataFrame, key: str = "cells") -> DataFrame:
+    """Per timeline, the interval of reading times for which each forecast time is the nearest.
+
+    For sorted times t1 < ... < tn, time ti wins readings r with
+    ``(t(i-1) + ti)/2 < r <= (ti + t(i+1))/2`` (ties go to the earlier time); the outer intervals are
+    unbounded. Bounds are doubled microseconds (``lo2``, ``hi2``, null when unbounded) so midpoints
+    stay exact. Each interval is cut into the UTC days it touches (``day``), between the first and
+    last forecast day, for an equi-join with reading days."""
+    w = Window.partitionBy(key).orderBy("ft")
     wall = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     t = _micros(F.col("ft"))
-    iv = per_time.select(
-        *SITE, "ft", "_b",
+    iv = timelines.select(
+        key, "ft", *CYCLE,
         (_micros(F.lag("ft").over(w)) + t).alias("lo2"),
         (t + _micros(F.lead("ft").over(w))).alias("hi2"),
         F.to_date(F.min("ft").over(wall)).alias("first_day"),
@@ -173,26 +174,21 @@ def nearest_time_intervals(instances: DataFrame, value_cols: list[str]) -> DataF
     lo_day = F.coalesce(F.to_date(F.timestamp_micros(F.floor(F.col("lo2") / 2).cast("long"))), F.col("first_day"))
     hi_day = F.coalesce(F.to_date(F.timestamp_micros(F.ceil(F.col("hi2") / 2).cast("long"))), F.col("last_day"))
     return iv.select(
-        *SITE, "first_day", "last_day", "lo2", "hi2",
-        F.col("ft").alias("forecast_timestamp"),
-        F.col("_b.cycle_date").alias("cycle_date"), F.col("_b.cycle_hour").alias("cycle_hour"),
-        *[F.col(f"_b.{c}").alias(c) for c in value_cols],
+        key, "first_day", "last_day", "lo2", "hi2", F.col("ft").alias("forecast_timestamp"), *CYCLE,
         F.explode(F.sequence(F.greatest(lo_day, F.col("first_day")), F.least(hi_day, F.col("last_day")))).alias("day"))
 
 
-def match_readings(readings: DataFrame, neighbours: DataFrame, instances: DataFrame,
-                   value_cols: list[str], keep_unmatched: bool = False) -> DataFrame:
-    """Attach to every reading its rank-1 cell and the forecast instance nearest its time.
-
-    Readings whose site has no cell are dropped unless ``keep_unmatched``; readings with a null
-    time, or at a site without any instance, keep null forecast fields. Each reading meets exactly
-    one interval, so rows are never multiplied."""
+def site_day_intervals(readings: DataFrame, neighbours: DataFrame, forecast: DataFrame, match_variable: str,
+                       keep_unmatched: bool = False) -> DataFrame:
+    """For every distinct (site, reading day): the rank-1 cell and the candidate nearest-time
+    intervals of that day. Sized by distinct reading days, not by readings or by sites x times."""
     nearest = neighbours.filter(F.col("rank") == 1).select(
         *SITE, F.col("grid_lat").alias("nearest_grid_lat"), F.col("grid_lon").alias("nearest_grid_lon"),
         "distance_km")
-    iv = nearest_time_intervals(instances, value_cols)
-    bounds = iv.select(*SITE, "first_day", "last_day").distinct()
-    site_info = nearest.join(bounds, SITE, "left")
+    sets = cell_sets(neighbours)
+    iv = nearest_time_intervals(set_timelines(sets, forecast, match_variable))
+    bounds = iv.select("cells", "first_day", "last_day").distinct()
+    site_info = nearest.join(sets, SITE, "inner").join(bounds, "cells", "left")
 
     days = readings.select(*SITE, F.to_date("timestamp").alias("day")).distinct()
     sd = days.join(site_info, SITE, "left" if keep_unmatched else "inner")
@@ -200,16 +196,24 @@ def match_readings(readings: DataFrame, neighbours: DataFrame, instances: DataFr
     clamp = F.when(F.col("day").isNotNull(), F.least(F.greatest("day", "first_day"), "last_day"))
     sd = sd.withColumn("_dc", clamp).drop("first_day", "last_day")
     ivd = iv.drop("first_day", "last_day").withColumnRenamed("day", "_dc")
-    sd = sd.join(ivd, [*SITE, "_dc"], "left").drop("_dc")
+    return sd.join(ivd, ["cells", "_dc"], "left").drop("_dc", "cells")
 
-    r = readings.withColumn("_day", F.to_date("timestamp")).withColumn("_r2", _micros(F.col("timestamp")) * 2)
-    cond = [r["latitude"] == sd["latitude"], r["longitude"] == sd["longitude"], r["_day"].eqNullSafe(sd["day"])]
-    inside = ((sd["lo2"].isNull() | (r["_r2"] > sd["lo2"])) & (sd["hi2"].isNull() | (r["_r2"] <= sd["hi2"])))
-    joined = r.join(sd, cond + [inside], "inner")
-    keep = [r[c] for c in readings.columns]
-    extra = [sd[c] for c in ["nearest_grid_lat", "nearest_grid_lon", "distance_km", "forecast_timestamp",
-                             "cycle_date", "cycle_hour", *value_cols]]
-    return joined.select(*keep, *extra)
+
+def interpolate_instances(instances: DataFrame, neighbours: DataFrame, forecast: DataFrame,
+                          variables: list[str]) -> DataFrame:
+    """Interpolated ``forecast_<variable>`` columns for given (site, cycle, forecast time) rows,
+    from the site's neighbour cells, in one aggregation over all variables."""
+    need = instances.select(*SITE, *CYCLE, F.col("forecast_timestamp").alias("ft")).filter(
+        F.col("ft").isNotNull()).distinct()
+    cells = need.join(neighbours.select(*SITE, *CELL, "distance_km"), SITE, "inner")
+    f = forecast.filter(F.col("variable").isin(*variables)).select(
+        *CELL, *CYCLE, AF.parse_timestamp("forecast_time").alias("ft"), "variable", "value")
+    rows = cells.join(f, [*CELL, *CYCLE, "ft"], "left")
+    aggs = []
+    for v in variables:
+        val, _ = _idw(F.col("value"), F.col("distance_km"), F.col("variable") == v)
+        aggs.append(val.alias(f"forecast_{v}"))
+    return rows.groupBy(*SITE, *CYCLE, "ft").agg(*aggs).withColumnRenamed("ft", "forecast_timestamp")
 
 
 def weather_at_readings(readings: DataFrame, forecast: DataFrame, variables: list[str] = (K.PRIMARY_VARIABLE,),
@@ -219,11 +223,25 @@ def weather_at_readings(readings: DataFrame, forecast: DataFrame, variables: lis
     """Each refined reading with its nearest cell and weather interpolated at the matched time.
 
     Returns the reading columns plus nearest_grid_lat/lon, distance_km, forecast_timestamp,
-    cycle_date, cycle_hour and ``forecast_<variable>`` for each variable."""
+    cycle_date, cycle_hour and ``forecast_<variable>`` for each variable. Readings whose site has
+    no cell are dropped unless ``keep_unmatched``; readings with a null time, or whose cells have no
+    ``match_variable`` row, keep null forecast fields. Each reading meets exactly one interval, so
+    rows are never multiplied, and the readings are shuffled once."""
     variables = list(variables)
+    value_cols = [f"forecast_{v}" for v in variables]
     neighbours = nearest_grid_join(reading_sites(readings), grid_cells(forecast), k, radius_deg, wrap)
-    inst = site_instances(neighbours, forecast, variables, match_variable)
-    return match_readings(readings, neighbours, inst, [f"forecast_{v}" for v in variables], keep_unmatched)
+    sd = site_day_intervals(readings, neighbours, forecast, match_variable, keep_unmatched)
+    vals = interpolate_instances(sd, neighbours, forecast, variables)
+    sd = sd.join(vals, [*SITE, *CYCLE, "forecast_timestamp"], "left")
+
+    r = readings.withColumn("_day", F.to_date("timestamp")).withColumn("_r2", _micros(F.col("timestamp")) * 2)
+    cond = [r["latitude"] == sd["latitude"], r["longitude"] == sd["longitude"], r["_day"].eqNullSafe(sd["day"])]
+    inside = ((sd["lo2"].isNull() | (r["_r2"] > sd["lo2"])) & (sd["hi2"].isNull() | (r["_r2"] <= sd["hi2"])))
+    joined = r.join(sd, cond + [inside], "inner")
+    keep = [r[c] for c in readings.columns]
+    extra = [sd[c] for c in ["nearest_grid_lat", "nearest_grid_lon", "distance_km", "forecast_timestamp",
+                             *CYCLE, *value_cols]]
+    return joined.select(*keep, *extra)
 
 
 def primary_forecast(df: DataFrame, variable: str = K.PRIMARY_VARIABLE) -> Column:
