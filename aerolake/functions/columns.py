@@ -189,7 +189,12 @@ def encode_record(fields: list[str]) -> Column:
     return F.encode(F.concat(obj, F.lit("\n")), "UTF-8")
 
 
+def json_fields(text: Column | str) -> Column:
+    """The top-level fields of a JSON object as a string map, or null when the text is not one
+    well-formed JSON object. NaN and Infinity tokens are accepted as numbers."""
+    return F.from_json(_c(text), "map<string,string>", {"mode": "PERMISSIVE"})
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one well-formed JSON object."""
-    t = _c(text)
-    return F.coalesce(F.json_object_keys(t).isNotNull(), F.lit(False))
+    return F.coalesce(json_fields(text).isNotNull(), F.lit(False))

@@ -54,6 +54,7 @@ def read_archive_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("header", "true").option("quote", '"').option("escape", '"')
             .option("multiLine", "true").option("encoding", "UTF-8")
             .option("nullValue", "\u0000").option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("mode", "PERMISSIVE").option("recursiveFileLookup", "true")
             .csv(path))
 

@@ -82,7 +82,7 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ("sequence_number
     :func:`split_bad_records`)."""
     dec = decode_payloads(records).filter(F.col("_json").isNotNull())
     dec = dec.withColumn("_r", F.from_json("_json", S.READING_RECORD, {"mode": "PERMISSIVE"})) \
-             .withColumn("_k", F.json_object_keys("_json"))
+             .withColumn("_k", F.map_keys(AF.json_fields("_json")))
 
     def field(name: str, default):
         v = F.col(f"_r.{name}")
