@@ -69,11 +69,18 @@ def quality_report(readings: DataFrame | None, forecast: DataFrame | None, spark
 
 
 def duplicate_counts(table: str, df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows, distinct keys (nulls equal), extra copies and exact copies of one table."""
-    rows = df.agg(F.count(F.lit(1)).alias("rows"))
-    keys_n = df.select(*keys).distinct().agg(F.count(F.lit(1)).alias("distinct_keys"))
-    whole = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    one = rows.crossJoin(keys_n).crossJoin(whole)
-    return one.select(F.lit(table).alias("table_name"), "rows", "distinct_keys",
-                      (F.col("rows") - F.col("distinct_keys")).alias("extra_copies"),
-                      (F.col("rows") - F.col("distinct_rows")).alias("exact_copies"))
+    """Rows, distinct keys (nulls equal), extra copies and exact copies of one table.
+
+    One pass: distinct whole rows with their multiplicity (combined map-side), then distinct keys
+    over those, then a one-row total, so the table is scanned once and copies of a hot key are
+    collapsed before each shuffle."""
+    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = whole.groupBy(*keys).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"))
+    tot = per_key.agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("distinct_keys"),
+                      F.sum("_distinct_rows").alias("distinct_rows"))
+    return tot.select(F.lit(table).alias("table_name"),
+                      F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+                      F.col("distinct_keys").cast("bigint").alias("distinct_keys"),
+                      (F.coalesce(F.col("rows"), F.lit(0)) - F.col("distinct_keys")).cast("bigint").alias("extra_copies"),
+                      (F.coalesce(F.col("rows"), F.lit(0)) - F.coalesce(F.col("distinct_rows"), F.lit(0)))
+                      .cast("bigint").alias("exact_copies"))

@@ -111,8 +111,9 @@ def refine_readings(raw: DataFrame, compat: bool = False, keep_text: bool = Fals
         extra = ("_ts_text",) if keep_text else ()
         typed = typed.withColumn("_ts_text", F.col("timestamp"))
         return _finish_readings(drop_incomplete(typed), "_ts", extra)
-    typed = standardize_units(_type_readings(base))
-    kept = drop_incomplete(typed)
+    # value * factor is null exactly when value is: filtering first lets the scan skip null values.
+    typed = standardize_units(_type_readings(drop_incomplete(base)))
+    kept = typed
     kept = kept.drop("timestamp").withColumnRenamed("_ts", "timestamp")
     first = dedupe_readings(kept, keys=["location", "parameter", "timestamp"])
     return _finish_readings(first, "timestamp")

@@ -340,15 +340,18 @@ def api_poll_health(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_latest_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flatten landed API responses and append each reading with a value, as a keyed JSON record,
     to the reading stream sink (a Parquet folder); returns the published records."""
+    from pyspark.sql import Observation
+
     from aerolake.functions import encode_record
-    flat = ingest.flatten_api_results(_src(spark, source_dir, "api_responses"))
+    fetched = Observation("fetched_readings")
+    flat = ingest.flatten_api_results(_src(spark, source_dir, "api_responses")).observe(
+        fetched, F.count(F.lit(1)).alias("rows"))
     pub = flat.filter(F.col("value").isNotNull()).select(
         "response_id", "position", F.col("location").alias("partition_key"),
         encode_record(S.READING_FIELDS).alias("data"))
     sink = run_folder(spark, "published_records")
-    fetched = flat.count()
     published = Z.write_counted(pub, sink, name="reading stream sink")
-    Z.log.info("fetched %d readings, published %d records", fetched, published)
+    Z.log.info("fetched %s readings, published %d records", fetched.get.get("rows"), published)
     return files.read_table(spark, sink)
 
 

@@ -7,11 +7,12 @@ runs on a processing-time trigger."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from aerolake import schemas as S
 from aerolake.operators import alerts as AL
@@ -121,12 +122,24 @@ _KEYS = ["location", "parameter", "timestamp"]
 
 
 def _existing_keys(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        df = spark.read.schema(S.REFINED_READINGS).parquet(target).select(*_KEYS)
-        df.schema
-        return df
-    except AnalysisException:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(target)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         return None
+    return spark.read.schema(S.REFINED_READINGS).parquet(target).select(*_KEYS)
+
+
+def _day_ranges(days: list) -> F.Column:
+    """Timestamp ranges of the given UTC days (and nulls), as a filter Parquet can push down."""
+    ts = F.col("timestamp")
+    cond = F.lit(False)
+    for d in days:
+        if d is None:
+            cond = cond | ts.isNull()
+        else:
+            lo = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
+            cond = cond | ((ts >= F.lit(lo)) & (ts < F.lit(lo + dt.timedelta(days=1))))
+    return cond
 
 
 def refine_batch(batch: DataFrame, target: str) -> None:
@@ -134,14 +147,21 @@ def refine_batch(batch: DataFrame, target: str) -> None:
 
     Within the batch the earliest arrival wins (then the smallest value); across batches the first
     batch to deliver a key wins. The anti-join against the target also makes a replayed batch
-    idempotent, so a restart after a failure never appends a key twice."""
+    idempotent, so a restart after a failure never appends a key twice. Only the target rows of the
+    batch's reading days are read: the day list is small and becomes timestamp ranges that skip
+    Parquet row groups of other days."""
     spark = batch.sparkSession
-    refined = R.refine_readings(batch)
+    refined = R.refine_readings(batch).persist()
     have = _existing_keys(spark, target)
     if have is not None:
+        days = [r["d"] for r in refined.select(F.to_date("timestamp").alias("d")).distinct().collect()]
+        have = have.filter(_day_ranges(days))
         cond = [refined[k].eqNullSafe(have[k]) for k in _KEYS]
-        refined = refined.join(have, cond, "left_anti")
-    refined.write.mode("append").parquet(target)
+        out = refined.join(have, cond, "left_anti")
+    else:
+        out = refined
+    out.write.mode("append").parquet(target)
+    refined.unpersist()
 
 
 def refine_incremental(spark: SparkSession, source: str, target: str, checkpoint: str,
