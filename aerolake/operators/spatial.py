@@ -105,10 +105,10 @@ def attach_weather(neighbours: DataFrame, forecast: DataFrame, variables: list[s
     return neighbours.select(*SITE, *CELL, "distance_km").join(f, CELL, "inner")
 
 
-def _idw(value: Column, km: Column, keep: Column) -> tuple[Column, Column]:
+def _idw(value: Column, km: Column, keep: Column, power: int = K.IDW_POWER) -> tuple[Column, Column]:
     """(interpolated value, cells used) for the rows where ``keep`` holds."""
     has = keep & value.isNotNull()
-    w = AF.idw_weight(km)
+    w = AF.idw_weight(km, power)
     exact = F.max(F.when(has & (km == 0.0), value))
     num = F.sum(F.when(has, value * w))
     den = F.sum(F.when(has, w))
@@ -116,13 +116,13 @@ def _idw(value: Column, km: Column, keep: Column) -> tuple[Column, Column]:
 
 
 def idw_interpolate(neighbours: DataFrame, forecast: DataFrame,
-                    variables: list[str] = K.WEATHER_VARIABLES) -> DataFrame:
+                    variables: list[str] = K.WEATHER_VARIABLES, power: int = K.IDW_POWER) -> DataFrame:
     """Interpolated value per site, cycle, forecast time and variable: ``sum(v*w) / sum(w)`` with
-    ``w = 1/km^2`` over the site's cells that have a value; a cell at 0 km gives its own value.
+    ``w = 1/km^power`` over the site's cells that have a value; a cell at 0 km gives its own value.
     ``cells_used`` counts the cells with a value; a group whose cells are all null is kept with a
     null value."""
     rows = attach_weather(neighbours, forecast, variables)
-    val, used = _idw(F.col("value"), F.col("distance_km"), F.lit(True))
+    val, used = _idw(F.col("value"), F.col("distance_km"), F.lit(True), power)
     return (rows.groupBy(*SITE, *CYCLE, "forecast_time", "variable")
             .agg(val.alias("value"), used.cast("int").alias("cells_used"))
             .select(*SITE, *CYCLE, AF.parse_timestamp("forecast_time").alias("forecast_time"),
@@ -219,14 +219,15 @@ def interpolate_instances(instances: DataFrame, neighbours: DataFrame, forecast:
 def weather_at_readings(readings: DataFrame, forecast: DataFrame, variables: list[str] = (K.PRIMARY_VARIABLE,),
                         match_variable: str = K.PRIMARY_VARIABLE, k: int = K.NEIGHBOURS_K,
                         radius_deg: float = K.SEARCH_RADIUS_DEG, wrap: bool = False,
-                        keep_unmatched: bool = False) -> DataFrame:
+                        keep_unmatched: bool = False, tolerance_hours: float | None = None) -> DataFrame:
     """Each refined reading with its nearest cell and weather interpolated at the matched time.
 
     Returns the reading columns plus nearest_grid_lat/lon, distance_km, forecast_timestamp,
     cycle_date, cycle_hour and ``forecast_<variable>`` for each variable. Readings whose site has
     no cell are dropped unless ``keep_unmatched``; readings with a null time, or whose cells have no
-    ``match_variable`` row, keep null forecast fields. Each reading meets exactly one interval, so
-    rows are never multiplied, and the readings are shuffled once."""
+    ``match_variable`` row, keep null forecast fields, as do matches further than
+    ``tolerance_hours`` from the reading when a tolerance is given. Each reading meets exactly one
+    interval, so rows are never multiplied, and the readings are shuffled once."""
     variables = list(variables)
     value_cols = [f"forecast_{v}" for v in variables]
     neighbours = nearest_grid_join(reading_sites(readings), grid_cells(forecast), k, radius_deg, wrap)
@@ -239,9 +240,13 @@ def weather_at_readings(readings: DataFrame, forecast: DataFrame, variables: lis
     inside = ((sd["lo2"].isNull() | (r["_r2"] > sd["lo2"])) & (sd["hi2"].isNull() | (r["_r2"] <= sd["hi2"])))
     joined = r.join(sd, cond + [inside], "inner")
     keep = [r[c] for c in readings.columns]
-    extra = [sd[c] for c in ["nearest_grid_lat", "nearest_grid_lon", "distance_km", "forecast_timestamp",
-                             *CYCLE, *value_cols]]
-    return joined.select(*keep, *extra)
+    near = [sd[c] for c in ["nearest_grid_lat", "nearest_grid_lon", "distance_km"]]
+    timed = [sd[c] for c in ["forecast_timestamp", *CYCLE, *value_cols]]
+    if tolerance_hours is not None:
+        gap = F.abs(_micros(sd["forecast_timestamp"]) - _micros(r["timestamp"]))
+        ok = gap <= F.lit(int(tolerance_hours * 3_600_000_000))
+        timed = [F.when(ok, sd[n]).alias(n) for n in ["forecast_timestamp", *CYCLE, *value_cols]]
+    return joined.select(*keep, *near, *timed)
 
 
 def primary_forecast(df: DataFrame, variable: str = K.PRIMARY_VARIABLE) -> Column:
@@ -285,9 +290,11 @@ def fact_all_variables(readings: DataFrame, forecast: DataFrame, variables: list
         AF.assign_region("latitude", "longitude").alias("region"), AF.event_date("timestamp").alias("event_date"))
 
 
-def match_forecast_time(readings: DataFrame, forecast: DataFrame, match_variable: str = K.PRIMARY_VARIABLE) -> DataFrame:
-    """Each timed reading with the nearest forecast instance at its cells and the signed gap in hours."""
-    m = weather_at_readings(readings, forecast, [match_variable], match_variable)
+def match_forecast_time(readings: DataFrame, forecast: DataFrame, match_variable: str = K.PRIMARY_VARIABLE,
+                        tolerance_hours: float | None = None) -> DataFrame:
+    """Each timed reading with the nearest forecast instance at its cells and the signed gap in hours
+    (readings whose nearest instance is further than ``tolerance_hours`` are left out)."""
+    m = weather_at_readings(readings, forecast, [match_variable], match_variable, tolerance_hours=tolerance_hours)
     m = m.filter(F.col("forecast_timestamp").isNotNull() & F.col("timestamp").isNotNull())
     gap = (_micros(F.col("forecast_timestamp")) - _micros(F.col("timestamp"))) / 3.6e9
     return m.select("station_id", "parameter", F.col("timestamp").alias("reading_timestamp"),

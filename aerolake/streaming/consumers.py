@@ -43,11 +43,23 @@ def _finish(queries: list[StreamingQuery], available_now: bool) -> list[Streamin
 
 
 def alerts_query(records: DataFrame, alerts_path: str, checkpoint: str, available_now: bool = True,
-                 interval: str = "1 minute") -> StreamingQuery:
-    """Decode stream records and append one hazard alert per qualifying record to a Parquet table."""
+                 interval: str = "1 minute", publish=None) -> StreamingQuery:
+    """Decode stream records and append one hazard alert per qualifying record to a Parquet table.
+
+    ``publish(batch_df, batch_id)``, when given, also receives each micro-batch of alerts (for
+    example to hand subject and message to a notification service); the table is written first,
+    and the callback must tolerate a replayed ``batch_id`` after a restart."""
     alerts = AL.hazard_alerts(ingest.decode_records(records)).select(*S.ALERTS.fieldNames())
-    w = alerts.writeStream.format("parquet").option("path", alerts_path).option("checkpointLocation", checkpoint) \
-        .outputMode("append")
+    if publish is None:
+        w = alerts.writeStream.format("parquet").option("path", alerts_path).option("checkpointLocation", checkpoint) \
+            .outputMode("append")
+        return _start(w, available_now, interval)
+
+    def both(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
+        publish(df, batch_id)
+
+    w = alerts.writeStream.foreachBatch(both).option("checkpointLocation", checkpoint)
     return _start(w, available_now, interval)
 
 
