@@ -88,8 +88,11 @@ def station_map(readings: DataFrame) -> DataFrame:
     band, in one aggregation."""
     v = F.col("value")
     pm = F.when((F.col("parameter") == K.PPM_PARAMETER) & ~F.isnan(v), v)
+    # The band has hard edges, so the mean is summed exactly (as decimals) and does not depend on the
+    # order in which partitions are added up.
+    exact = F.avg(pm.try_cast("decimal(38,18)")).cast("double")
     agg = readings.groupBy("station_id").agg(*station_attributes(readings), F.count(F.lit(1)).alias("readings"),
-                                             F.avg(pm).alias("mean_pm25"))
+                                             exact.alias("mean_pm25"))
     return agg.select("station_id", F.col("_first.latitude").alias("latitude"),
                       F.col("_first.longitude").alias("longitude"), "readings", "mean_pm25",
                       AF.pm25_band("mean_pm25").alias("band"))

@@ -105,14 +105,41 @@ def attach_weather(neighbours: DataFrame, forecast: DataFrame, variables: list[s
     return neighbours.select(*SITE, *CELL, "distance_km").join(f, CELL, "inner")
 
 
-def _idw(value: Column, km: Column, keep: Column, power: int = K.IDW_POWER) -> tuple[Column, Column]:
-    """(interpolated value, cells used) for the rows where ``keep`` holds."""
-    has = keep & value.isNotNull()
+def cell_weather(forecast: DataFrame, variables: list[str]) -> DataFrame:
+    """Per cell, cycle and forecast time, for each variable: the sum, count and maximum of its
+    non-null values and its row count. Interpolation only needs these: a cell's rows share one
+    weight, so ``sum(v * w) = w * sum(v)``. Collapsing the long rows first makes the join with
+    the sites as many times smaller as there are variables."""
+    f = forecast.filter(F.col("variable").isin(*variables))
+    aggs = []
+    for v in variables:
+        hit = F.col("variable") == v
+        val = F.when(hit, F.col("value"))
+        aggs += [F.sum(val).alias(f"_s_{v}"), F.count(val).alias(f"_n_{v}"), F.max(val).alias(f"_m_{v}"),
+                 F.count_if(hit).alias(f"_c_{v}")]
+    return (f.groupBy(*CELL, *CYCLE, "forecast_time").agg(*aggs)
+            .withColumn("ft", AF.parse_timestamp("forecast_time")))
+
+
+def _idw_sums(v: str, km: Column, power: int) -> tuple[Column, Column, Column]:
+    """(interpolated value, cells with a value, rows) of variable ``v`` over joined cell sums."""
+    n, sv, mv, cv = F.col(f"_n_{v}"), F.col(f"_s_{v}"), F.col(f"_m_{v}"), F.col(f"_c_{v}")
+    has = n > 0
     w = AF.idw_weight(km, power)
-    exact = F.max(F.when(has & (km == 0.0), value))
-    num = F.sum(F.when(has, value * w))
-    den = F.sum(F.when(has, w))
-    return F.coalesce(exact, F.try_divide(num, den)), F.count_if(has)
+    exact = F.max(F.when(has & (km == 0.0), mv))
+    num = F.sum(F.when(has, sv * w))
+    den = F.sum(F.when(has, n * w))
+    return F.coalesce(exact, F.try_divide(num, den)), F.coalesce(F.sum(n), F.lit(0)), F.coalesce(F.sum(cv), F.lit(0))
+
+
+def _site_weather(keys: DataFrame, neighbours: DataFrame, cells: DataFrame, variables: list[str],
+                  join_on: list[str], power: int) -> DataFrame:
+    rows = keys.join(neighbours.select(*SITE, *CELL, "distance_km"), SITE, "inner").join(cells, join_on, "inner")
+    aggs = []
+    for v in variables:
+        val, used, present = _idw_sums(v, F.col("distance_km"), power)
+        aggs += [val.alias(f"forecast_{v}"), used.alias(f"_used_{v}"), present.alias(f"_rows_{v}")]
+    return rows.groupBy(*SITE, *CYCLE, "ft").agg(*aggs)
 
 
 def idw_interpolate(neighbours: DataFrame, forecast: DataFrame,
@@ -120,13 +147,17 @@ def idw_interpolate(neighbours: DataFrame, forecast: DataFrame,
     """Interpolated value per site, cycle, forecast time and variable: ``sum(v*w) / sum(w)`` with
     ``w = 1/km^power`` over the site's cells that have a value; a cell at 0 km gives its own value.
     ``cells_used`` counts the cells with a value; a group whose cells are all null is kept with a
-    null value."""
-    rows = attach_weather(neighbours, forecast, variables)
-    val, used = _idw(F.col("value"), F.col("distance_km"), F.lit(True), power)
-    return (rows.groupBy(*SITE, *CYCLE, "forecast_time", "variable")
-            .agg(val.alias("value"), used.cast("int").alias("cells_used"))
-            .select(*SITE, *CYCLE, AF.parse_timestamp("forecast_time").alias("forecast_time"),
-                    "variable", "value", "cells_used"))
+    null value. Groups exist where at least one of the site's cells has a row."""
+    variables = list(variables)
+    cw = cell_weather(forecast, variables).drop("forecast_time")
+    sites = neighbours.select(*SITE).distinct()
+    wide = _site_weather(sites, neighbours, cw, variables, CELL, power)
+    long = wide.select(*SITE, *CYCLE, "ft", F.inline(F.array(*[
+        F.struct(F.lit(v).alias("variable"), F.col(f"forecast_{v}").alias("value"),
+                 F.col(f"_used_{v}").cast("int").alias("cells_used"), F.col(f"_rows_{v}").alias("_rows"))
+        for v in variables])))
+    return (long.filter(F.col("_rows") > 0)
+            .select(*SITE, *CYCLE, F.col("ft").alias("forecast_time"), "variable", "value", "cells_used"))
 
 
 # ---------------------------------------------------------------------------- time matching
@@ -200,20 +231,14 @@ def site_day_intervals(readings: DataFrame, neighbours: DataFrame, forecast: Dat
 
 
 def interpolate_instances(instances: DataFrame, neighbours: DataFrame, forecast: DataFrame,
-                          variables: list[str]) -> DataFrame:
+                          variables: list[str], power: int = K.IDW_POWER) -> DataFrame:
     """Interpolated ``forecast_<variable>`` columns for given (site, cycle, forecast time) rows,
     from the site's neighbour cells, in one aggregation over all variables."""
     need = instances.select(*SITE, *CYCLE, F.col("forecast_timestamp").alias("ft")).filter(
         F.col("ft").isNotNull()).distinct()
-    cells = need.join(neighbours.select(*SITE, *CELL, "distance_km"), SITE, "inner")
-    f = forecast.filter(F.col("variable").isin(*variables)).select(
-        *CELL, *CYCLE, AF.parse_timestamp("forecast_time").alias("ft"), "variable", "value")
-    rows = cells.join(f, [*CELL, *CYCLE, "ft"], "left")
-    aggs = []
-    for v in variables:
-        val, _ = _idw(F.col("value"), F.col("distance_km"), F.col("variable") == v)
-        aggs.append(val.alias(f"forecast_{v}"))
-    return rows.groupBy(*SITE, *CYCLE, "ft").agg(*aggs).withColumnRenamed("ft", "forecast_timestamp")
+    cw = cell_weather(forecast, variables).drop("forecast_time")
+    out = _site_weather(need, neighbours, cw, variables, [*CELL, *CYCLE, "ft"], power)
+    return out.select(*SITE, *CYCLE, F.col("ft").alias("forecast_timestamp"), *[f"forecast_{v}" for v in variables])
 
 
 def weather_at_readings(readings: DataFrame, forecast: DataFrame, variables: list[str] = (K.PRIMARY_VARIABLE,),

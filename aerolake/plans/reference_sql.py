@@ -388,7 +388,8 @@ PM25_BAND = """CASE WHEN {v} IS NULL OR isnan({v}) THEN NULL WHEN {v} < 12 THEN
 
 STATION_MAP = _with(REFINED_READINGS, DIM_STATION_CTE) + """
 , agg AS (SELECT station_id, count(*) AS readings,
-                avg(value) FILTER (WHERE parameter = 'pm25' AND NOT isnan(value)) AS mean_pm25
+                CAST(avg(TRY_CAST(CASE WHEN parameter = 'pm25' AND NOT isnan(value) THEN value END AS DECIMAL(38, 18)))
+                     AS DOUBLE) AS mean_pm25
          FROM refined_readings GROUP BY station_id)
 SELECT a.station_id, s.latitude, s.longitude, a.readings, a.mean_pm25, """ + PM25_BAND.format(v="a.mean_pm25") + """ AS band
 FROM agg a JOIN dim_station s ON s.station_id = a.station_id"""
