@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from aerolake import constants as K
 from aerolake import functions as AF
+from aerolake.session import materialize
 
 SITE = ["latitude", "longitude"]
 CELL = ["grid_lat", "grid_lon"]
@@ -255,7 +256,8 @@ def weather_at_readings(readings: DataFrame, forecast: DataFrame, variables: lis
     interval, so rows are never multiplied, and the readings are shuffled once."""
     variables = list(variables)
     value_cols = [f"forecast_{v}" for v in variables]
-    neighbours = nearest_grid_join(reading_sites(readings), grid_cells(forecast), k, radius_deg, wrap)
+    # The neighbour table (k rows per site) feeds four branches; it is materialized once.
+    neighbours = materialize(nearest_grid_join(reading_sites(readings), grid_cells(forecast), k, radius_deg, wrap))
     sd = site_day_intervals(readings, neighbours, forecast, match_variable, keep_unmatched)
     vals = interpolate_instances(sd, neighbours, forecast, variables)
     sd = sd.join(vals, [*SITE, *CYCLE, "forecast_timestamp"], "left")

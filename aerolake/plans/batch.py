@@ -22,7 +22,7 @@ from aerolake.operators import quality as Q
 from aerolake.operators import refine as R
 from aerolake.operators import spatial as SP
 from aerolake.plans import zones as Z
-from aerolake.session import load_source, run_folder, use_utc
+from aerolake.session import load_source, materialize, run_folder, use_utc
 from aerolake.sources import catalog, files, ingest
 
 UTC = dt.timezone.utc
@@ -43,9 +43,15 @@ def refined_forecast(spark: SparkSession, source_dir: str, compat: bool = False)
     return R.refine_forecast(_src(spark, source_dir, "raw_forecast"), compat=compat)
 
 
+def refined_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Refined readings and forecast, materialized in the shared checkpoint folder because the
+    weather join reads each of them in several branches."""
+    return (materialize(refined_readings(spark, source_dir)), materialize(refined_forecast(spark, source_dir)))
+
+
 def fact_plan(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
-    """The fact table as a plan over the raw tables."""
-    return SP.build_fact(refined_readings(spark, source_dir), refined_forecast(spark, source_dir), **kw)
+    """The fact table over the raw tables, from materialized refined inputs."""
+    return SP.build_fact(*refined_inputs(spark, source_dir), **kw)
 
 
 def typed_archive(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,8 +170,8 @@ def build_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_fact_compat(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact as the original code computes it (see :func:`aerolake.operators.spatial.build_fact_compat`)."""
-    r = R.refine_readings(_src(spark, source_dir, "raw_readings"), compat=True, keep_text=True)
-    f = refined_forecast(spark, source_dir, compat=True)
+    r = materialize(R.refine_readings(_src(spark, source_dir, "raw_readings"), compat=True, keep_text=True))
+    f = materialize(refined_forecast(spark, source_dir, compat=True))
     return SP.build_fact_compat(r, f)
 
 
@@ -181,17 +187,17 @@ def fact_keep_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_all_variables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows with all eight interpolated weather variables."""
-    return SP.fact_all_variables(refined_readings(spark, source_dir), refined_forecast(spark, source_dir))
+    return SP.fact_all_variables(*refined_inputs(spark, source_dir))
 
 
 def station_wind(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wind speed and direction at each fact reading."""
-    return SP.station_wind(refined_readings(spark, source_dir), refined_forecast(spark, source_dir))
+    return SP.station_wind(*refined_inputs(spark, source_dir))
 
 
 def match_forecast_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each timed reading with its nearest forecast instance and the gap in hours."""
-    return SP.match_forecast_time(refined_readings(spark, source_dir), refined_forecast(spark, source_dir))
+    return SP.match_forecast_time(*refined_inputs(spark, source_dir))
 
 
 def radius_join(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,7 +220,7 @@ def nearest_grid_cells(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def station_cycle_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """Interpolated weather per site, cycle, forecast time and variable."""
-    f = refined_forecast(spark, source_dir)
+    f = materialize(refined_forecast(spark, source_dir))
     nb = SP.nearest_grid_join(SP.reading_sites(refined_readings(spark, source_dir)), SP.grid_cells(f))
     return SP.idw_interpolate(nb, f)
 
@@ -226,9 +232,8 @@ def pivot_weather(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows enriched with station, calendar and pollutant attributes."""
-    r = refined_readings(spark, source_dir)
-    fact = SP.build_fact(r, refined_forecast(spark, source_dir))
-    return DM.star_join(fact, DM.dim_station(r), DM.dim_date(r), DM.dim_pollutant(spark))
+    r, f = refined_inputs(spark, source_dir)
+    return DM.star_join(SP.build_fact(r, f), DM.dim_station(r), DM.dim_date(r), DM.dim_pollutant(spark))
 
 
 def compact_table(spark: SparkSession, source_dir: str) -> DataFrame:

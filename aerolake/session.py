@@ -31,6 +31,20 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate result feeds several branches of a plan: Spark pushes different
+    filters into each branch, which defeats exchange reuse and would recompute the input each time.
+    A reliable checkpoint also cuts the lineage, so a lost executor never forces a recomputation
+    from the raw inputs."""
+    spark = df.sparkSession
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one run of job ``name``."""
     return f"{shared_root(spark)}/aerolake/{name}-{uuid.uuid4().hex[:12]}"
