@@ -83,3 +83,10 @@ def assert_same_rows(spark_df, con, sql: str, rel: float = 1e-9, check_columns:
     assert len(got) == len(expected), f"{len(got)} rows != {len(expected)} expected"
     bad = [(g, e) for g, e in zip(got, expected) if not all(_close(x, y, rel) for x, y in zip(g, e))]
     assert not bad, f"{len(bad)} rows differ, first: got {bad[0][0]} expected {bad[0][1]}"
+
+
+def same_rows(a, b, rel: float = 0.0) -> bool:
+    """Equal multisets of rows, NaN equal to NaN."""
+    x, y = normalize(a), normalize(b)
+    return len(x) == len(y) and all(len(r) == len(t) and all(_close(u, v, rel) for u, v in zip(r, t))
+                                    for r, t in zip(x, y))
