@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from aerolake import constants as K
 from aerolake import schemas as S
+from aerolake.functions import encode_record
 from aerolake.operators import alerts as AL
 from aerolake.operators import analytics as AN
 from aerolake.operators import dimensions as DM
@@ -322,10 +323,10 @@ def register_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(out.collect(), "table_name string, partitions bigint, row_count bigint")
 
 
-def _partition_last(schema, by):
+def _partition_last(schema: T.StructType, by: list[str] | None) -> T.StructType:
+    """The schema with partition columns moved last, the order a partitioned table declares them."""
     if not by:
         return schema
-    from pyspark.sql import types as T
     rest = [f for f in schema.fields if f.name not in by]
     parts = [next(f for f in schema.fields if f.name == b) for b in by]
     return T.StructType(rest + parts)
@@ -345,9 +346,6 @@ def api_poll_health(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_latest_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flatten landed API responses and append each reading with a value, as a keyed JSON record,
     to the reading stream sink (a Parquet folder); returns the published records."""
-    from pyspark.sql import Observation
-
-    from aerolake.functions import encode_record
     fetched = Observation("fetched_readings")
     flat = ingest.flatten_api_results(_src(spark, source_dir, "api_responses")).observe(
         fetched, F.count(F.lit(1)).alias("rows"))

@@ -7,7 +7,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aerolake import constants as K
 from aerolake import functions as AF
