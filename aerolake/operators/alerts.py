@@ -64,6 +64,7 @@ _COMPARE = {
 
 
 def breaches(stat: F.Column, thr: F.Column, op: F.Column) -> F.Column:
+    """True when ``stat`` breaches ``thr`` under the rule's comparison operator name."""
     expr = F.lit(False)
     for name, fn in _COMPARE.items():
         expr = F.when(op == name, fn(stat, thr)).otherwise(expr)

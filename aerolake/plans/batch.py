@@ -56,6 +56,7 @@ def fact_plan(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
 
 
 def typed_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine-text-column archive typed (ids, UTC times, doubles, shifted flag)."""
     return ingest.clean_archive(_src(spark, source_dir, "archive_csv"))
 
 
@@ -73,6 +74,7 @@ def refine_forecast_to(raw: DataFrame, root: str, compat: bool = False, dynamic:
 
 
 def read_refined(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The refined readings and forecast tables written under ``root``."""
     r = files.read_table(spark, Z.path(root, Z.REFINED_READINGS), S.REFINED_READINGS)
     f = files.read_table(spark, Z.path(root, Z.REFINED_FORECAST), S.REFINED_FORECAST)
     return r, f
@@ -445,76 +447,95 @@ def metric_alarms(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------- dashboards
 def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Historical dashboard: readings and mean value per UTC month and parameter of the typed archive."""
     return AN.monthly_trend(typed_archive(spark, source_dir))
 
 
 def coverage_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coverage panel: rows, distinct days and first/last time per archive station and parameter."""
     return AN.coverage_table(typed_archive(spark, source_dir))
 
 
 def parameter_distribution_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per parameter text in the historical archive, shifted rows included."""
     return AN.parameter_distribution(_src(spark, source_dir, "archive_csv"))
 
 
 def parameter_distribution_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per pollutant in the fact table."""
     return AN.parameter_distribution(fact_plan(spark, source_dir))
 
 
 def dataset_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row summary of the fact: rows, stations, regions, parameters, first and last date."""
     return AN.dataset_summary(fact_plan(spark, source_dir))
 
 
 def dataset_summary_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive summary with HyperLogLog station and sensor counts and exact other figures."""
     return AN.archive_summary_approx(typed_archive(spark, source_dir))
 
 
 def value_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99 of archive values per parameter and unit, with exact counts."""
     return AN.value_quantiles_approx(typed_archive(spark, source_dir))
 
 
 def archive_vs_live_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations in both the archive and the live feed, with row counts and time ranges."""
     return AN.archive_vs_live_overlap(typed_archive(spark, source_dir), refined_readings(spark, source_dir))
 
 
 def station_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station map panel: position, reading count, mean PM2.5 and its colour band per station."""
     return AN.station_map(refined_readings(spark, source_dir))
 
 
 def current_station_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current-level map: the latest timed reading per station and pollutant, PM2.5 banded."""
     return AN.current_station_levels(refined_readings(spark, source_dir))
 
 
 def stale_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations whose newest reading is over 48 h old at 2026-06-29 00:00 UTC, or untimed."""
     return AN.stale_stations(refined_readings(spark, source_dir), dt.datetime(2026, 6, 29, tzinfo=UTC), 48.0)
 
 
 def reading_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing delay of raw readings per arrival date: within 1 h, 24 h, later, untimed."""
     return AN.reading_arrival_lag(_src(spark, source_dir, "raw_readings"))
 
 
 def region_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings, stations and mean concentration per region and pollutant in the fact."""
     return AN.region_breakdown(fact_plan(spark, source_dir))
 
 
 def level_trend_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station trend panel: daily mean concentration per station and pollutant."""
     return AN.level_trend(fact_plan(spark, source_dir), "station_id")
 
 
 def level_trend_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regional trend panel: daily readings, stations and mean per region and pollutant."""
     return AN.level_trend(fact_plan(spark, source_dir), "region")
 
 
 def forecast_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily mean reading beside daily mean interpolated temperature per region and pollutant."""
     return AN.forecast_vs_actual(fact_plan(spark, source_dir))
 
 
 def recent_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recent-measurements panel: the 100 newest timed fact readings, ranked."""
     return AN.recent_measurements(fact_plan(spark, source_dir), 100)
 
 
 def exceedance_rate_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of valid fact readings above the pollutant's safe threshold per region and pollutant."""
     return AN.exceedance_rate_region(fact_plan(spark, source_dir), DM.dim_pollutant(spark))
 
 
 def forecast_cycle_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every expected six-hourly cycle with its variables, cells and rows (zeros when missing)."""
     return AN.forecast_cycle_completeness(_src(spark, source_dir, "raw_forecast"))
