@@ -118,6 +118,35 @@ def stale_stations(readings: DataFrame, as_of: dt.datetime, max_age_hours: float
             .select("station_id", "latest", age.alias("age_hours"), "readings"))
 
 
+def station_data_gaps(readings: DataFrame, as_of: dt.datetime, window_hours: int = 168) -> DataFrame:
+    """Per station and pollutant with a reading in the ``window_hours`` before ``as_of``: how many
+    of those clock hours have at least one reading and how many have none, with the first and last
+    reading in the window. Hours are counted as distinct truncated times, so a station reporting
+    every few seconds costs one partial row per hour and task."""
+    start = as_of - dt.timedelta(hours=window_hours)
+    ts = F.col("timestamp")
+    w = readings.filter((ts >= F.lit(start)) & (ts < F.lit(as_of)))
+    hours = w.select("station_id", "parameter", F.date_trunc("hour", ts).alias("hour"), "timestamp")
+    per_hour = hours.groupBy("station_id", "parameter", "hour").agg(F.min("timestamp").alias("_lo"),
+                                                                  F.max("timestamp").alias("_hi"))
+    g = per_hour.groupBy("station_id", "parameter").agg(
+        F.count(F.lit(1)).alias("hours_with_data"), F.min("_lo").alias("first_reading"),
+        F.max("_hi").alias("last_reading"))
+    return g.select("station_id", "parameter", F.lit(window_hours).cast("bigint").alias("hours"), "hours_with_data",
+                    (F.lit(window_hours) - F.col("hours_with_data")).cast("bigint").alias("missing_hours"),
+                    "first_reading", "last_reading")
+
+
+def weather_correlation(fact: DataFrame) -> DataFrame:
+    """Pearson correlation between the reading and the interpolated forecast value per region and
+    pollutant, over rows where both are present and not NaN (null when fewer than two such rows or
+    no variance)."""
+    a, f = F.col("actual_value"), F.col("forecast_value")
+    ok = fact.filter(a.isNotNull() & f.isNotNull() & ~F.isnan(a) & ~F.isnan(f))
+    return ok.groupBy("region", "parameter").agg(F.count(F.lit(1)).alias("pairs"),
+                                                 F.corr("actual_value", "forecast_value").alias("correlation"))
+
+
 def reading_arrival_lag(raw: DataFrame) -> DataFrame:
     """Per UTC arrival date: rows split by the delay between reading time and arrival
     (at most 1 h, up to 24 h, later, untimed)."""

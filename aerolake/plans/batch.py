@@ -501,6 +501,16 @@ def stale_stations(spark: SparkSession, source_dir: str) -> DataFrame:
     return AN.stale_stations(refined_readings(spark, source_dir), dt.datetime(2026, 6, 29, tzinfo=UTC), 48.0)
 
 
+def station_data_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours with and without readings per station and pollutant in the week before 2026-06-29 00:00 UTC."""
+    return AN.station_data_gaps(refined_readings(spark, source_dir), dt.datetime(2026, 6, 29, tzinfo=UTC), 168)
+
+
+def weather_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of readings with interpolated temperature per region and pollutant in the fact."""
+    return AN.weather_correlation(fact_plan(spark, source_dir))
+
+
 def reading_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing delay of raw readings per arrival date: within 1 h, 24 h, later, untimed."""
     return AN.reading_arrival_lag(_src(spark, source_dir, "raw_readings"))

@@ -516,6 +516,21 @@ SELECT fetch_date, parameter_id, count(*) AS responses, count(*) FILTER (WHERE N
                                           OR json_type(x, '$.locationsId') = 'NULL') END), 0)::BIGINT AS unknown_location
 FROM t GROUP BY fetch_date, parameter_id"""
 
+STATION_DATA_GAPS = _with(REFINED_READINGS) + """
+, w AS (SELECT station_id, parameter, "timestamp", date_trunc('hour', timezone('UTC', "timestamp")) AS hour
+        FROM refined_readings
+        WHERE "timestamp" >= TIMESTAMPTZ '2026-06-22 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2026-06-29 00:00:00+00')
+SELECT station_id, parameter, CAST(168 AS BIGINT) AS hours, count(DISTINCT hour) AS hours_with_data,
+       CAST(168 - count(DISTINCT hour) AS BIGINT) AS missing_hours, min("timestamp") AS first_reading,
+       max("timestamp") AS last_reading
+FROM w GROUP BY station_id, parameter"""
+
+WEATHER_CORRELATION = FACT_WITH + """
+SELECT region, parameter, count(*) AS pairs, corr(actual_value, forecast_value) AS correlation
+FROM fact
+WHERE actual_value IS NOT NULL AND forecast_value IS NOT NULL AND NOT isnan(actual_value) AND NOT isnan(forecast_value)
+GROUP BY region, parameter"""
+
 # Queries whose result is another query's table (written and read back by their jobs).
 REFRESH_FORECAST_CYCLE = REFINE_FORECAST
 REFRESH_FACT_PARTITIONS = BUILD_FACT
@@ -551,6 +566,7 @@ _QUERIES = {
     "refresh_fact_partitions": REFRESH_FACT_PARTITIONS, "compact_table": COMPACT_TABLE,
     "refine_incremental": REFINE_INCREMENTAL, "read_evolved_forecast": READ_EVOLVED_FORECAST,
     "backfill_archive": BACKFILL_ARCHIVE, "read_json_records": READ_JSON_RECORDS,
+    "station_data_gaps": STATION_DATA_GAPS, "weather_correlation": WEATHER_CORRELATION,
 }
 
 
