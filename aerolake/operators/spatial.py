@@ -97,6 +97,14 @@ def nearest_grid_join(sites: DataFrame, cells: DataFrame, k: int = K.NEIGHBOURS_
 
 
 # ---------------------------------------------------------------------------- interpolation
+def attach_weather(neighbours: DataFrame, forecast: DataFrame, variables: list[str]) -> DataFrame:
+    """Forecast rows of each site's cells, long form: one row per neighbour cell and stored forecast
+    row of the requested variables (the variable filter reaches the Parquet scan)."""
+    f = forecast.filter(F.col("variable").isin(*variables)).select(
+        *CELL, *CYCLE, "forecast_time", "variable", "value")
+    return neighbours.select(*SITE, *CELL, "distance_km").join(f, CELL, "inner")
+
+
 def cell_weather(forecast: DataFrame, variables: list[str]) -> DataFrame:
     """Per cell, cycle and forecast time, for each variable: the sum, count and maximum of its
     non-null values and its row count. Interpolation only needs these: a cell's rows share one

@@ -80,11 +80,15 @@ def read_refined(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return r, f
 
 
-def build_fact_to(spark: SparkSession, root: str, dynamic: bool = False, fact: DataFrame | None = None) -> int:
+def build_fact_to(spark: SparkSession, root: str, dynamic: bool = False, fact: DataFrame | None = None,
+                  cycles: tuple[str, str] | None = None) -> int:
     """Compute the fact from the refined tables under ``root`` and replace the fact table
-    (partitioned by event_date and region)."""
+    (partitioned by event_date and region). ``cycles`` (first and last cycle_date, inclusive)
+    restricts the forecast read to those cycle folders, which Spark prunes at listing time."""
     if fact is None:
         r, f = read_refined(spark, root)
+        if cycles is not None:
+            f = f.filter(F.col("cycle_date").between(*cycles))
         fact = SP.build_fact(r, f)
     return Z.write_counted(fact, Z.path(root, Z.FACT), by=S.FACT_PARTITIONS, dynamic=dynamic, name="fact")
 
