@@ -326,6 +326,7 @@ def test_latest_cycle_choice(spark):
 
 
 def test_clean_archive(spark):
+    # Archive rows made up for the test, one of them shifted by a column.
     rows = [("1", "10", "A \"q\", b", "2024-07-22T15:30:00+02:00", "36.1", "22.5", "pm25", "µg/m³", "-999.0"),
             ("x", "11", "B", "bad", "", "22.26", "22.262940", "ppm", "1.5")]
     got = ingest.clean_archive(spark.createDataFrame(rows, S.ARCHIVE_CSV)).collect()
@@ -346,6 +347,7 @@ def test_flatten_api_results(spark):
 
 def test_decode_stream_payloads(spark):
     import base64
+    # Payloads made up for the test, including deliberately truncated and non-UTF-8 ones.
     js = b'{"location": "loc_1", "parameter": "pm25", "value": NaN, "timestamp": ""}\n'
     rows = [("1", "loc_1", bytearray(js), T0, "s"), ("2", "loc_1", bytearray(base64.b64encode(js)), T0, "s"),
             ("3", "loc_1", bytearray(js[:20]), T0, "s"), ("4", "loc_1", bytearray(b"\xff\xfe{}"), T0, "s"),
@@ -359,6 +361,7 @@ def test_decode_stream_payloads(spark):
 
 
 def test_read_json_records_back_to_back(spark, tmp_dir):
+    # Records made up for the test, with braces and quotes inside strings.
     day = os.path.join(tmp_dir, "2026", "06", "01")
     os.makedirs(day)
     objs = ['{"location": "a}{b", "parameter": "pm25", "value": 1.5, "city": "x \\"q\\" {"}',
