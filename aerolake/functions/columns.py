@@ -73,7 +73,7 @@ def idw_weight(km: Column | str, power: int = K.IDW_POWER) -> Column:
 
 
 def idw_weight_compat(km: Column | str, power: int = K.IDW_POWER) -> Column:
-    """The original weighting: ``1 / km^power`` but exactly 1.0 at zero distance."""
+    """The legacy weighting: ``1 / km^power`` but exactly 1.0 at zero distance."""
     km = _c(km)
     w = F.lit(1.0) / (km * km) if power == 2 else F.lit(1.0) / F.pow(km, float(power))
     return F.when(km > 0.0, w).otherwise(F.lit(1.0))

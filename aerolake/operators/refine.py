@@ -100,7 +100,7 @@ def refine_readings(raw: DataFrame, compat: bool = False, keep_text: bool = Fals
 
     Default: type, convert pm25 ppm values, drop rows without value or coordinates, then keep one
     row per (location, parameter, parsed instant), so ``Z`` and ``+00:00`` spellings of one time
-    are one reading. ``compat`` keeps the original order instead: deduplicate on the raw time
+    are one reading. ``compat`` keeps the legacy order instead: deduplicate on the raw time
     text first, then type, convert and drop; a dropped survivor then removes its key. With
     ``keep_text`` the compat output also carries the raw time text as ``_ts_text``, which together
     with location and parameter identifies a row."""
@@ -123,7 +123,7 @@ def refine_forecast(raw: DataFrame, compat: bool = False) -> DataFrame:
     """Raw forecast grid rows to the refined forecast.
 
     Drops placeholder and null variables, keeps one row per cell, variable, cycle and valid time
-    (``compat``: the original key without the valid time, earliest valid time breaking value
+    (``compat``: the legacy key without the valid time, earliest valid time breaking value
     ties), then snaps coordinates to 2 places and wraps longitudes into (-180, 180]."""
     df = cast_numeric(select_existing(raw, S.RAW_FORECAST.fieldNames()), ["value", "latitude", "longitude"])
     df = drop_placeholders(df)

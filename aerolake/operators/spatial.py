@@ -336,7 +336,7 @@ def station_wind(readings: DataFrame, forecast: DataFrame) -> DataFrame:
                     AF.wind_direction(u, v).alias("wind_dir_deg"))
 
 
-# ---------------------------------------------------------------------------- original behaviour
+# ---------------------------------------------------------------------------- legacy behaviour
 def pivot_weather(forecast: DataFrame, variables: list[str] = K.WEATHER_VARIABLES) -> DataFrame:
     """Wide forecast: one row per cell, forecast time and cycle, one column per listed variable
     holding the smallest value (NaN above every number). Columns come from the list, never from
@@ -350,7 +350,7 @@ def pivot_weather(forecast: DataFrame, variables: list[str] = K.WEATHER_VARIABLE
 def build_fact_compat(readings: DataFrame, forecast: DataFrame, variables: list[str] = K.WEATHER_VARIABLES,
                       k: int = K.NEIGHBOURS_K, radius_deg: float = K.SEARCH_RADIUS_DEG,
                       preferred: str = "2t") -> DataFrame:
-    """The fact as the original job computes it.
+    """The fact as the legacy job computed it, for comparing migrated results.
 
     * Neighbour slots are ranked per (station, time) across pollutants, so simultaneous
       pollutants share k cells (ties by cell, then parameter) and some readings vanish.

@@ -142,7 +142,7 @@ def refine_readings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refine_readings_compat(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The readings refinement in the original step order (raw-text deduplication first)."""
+    """The readings refinement in the legacy step order (raw-text deduplication first)."""
     root = run_folder(spark, "refine_readings_compat")
     refine_readings_to(_src(spark, source_dir, "raw_readings"), root, compat=True)
     return files.read_table(spark, Z.path(root, Z.REFINED_READINGS), S.REFINED_READINGS)
@@ -157,7 +157,7 @@ def refine_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refine_forecast_compat(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The forecast refinement with the original key, which omits the valid time."""
+    """The forecast refinement with the legacy key, which omits the valid time."""
     root = run_folder(spark, "refine_forecast_compat")
     refine_forecast_to(_src(spark, source_dir, "raw_forecast"), root, compat=True)
     return files.read_table(spark, Z.path(root, Z.REFINED_FORECAST), S.REFINED_FORECAST).select(
@@ -176,7 +176,7 @@ def build_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_fact_compat(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact as the original code computes it (see :func:`aerolake.operators.spatial.build_fact_compat`)."""
+    """The fact as the legacy job computed it (see :func:`aerolake.operators.spatial.build_fact_compat`)."""
     r = materialize(R.refine_readings(_src(spark, source_dir, "raw_readings"), compat=True, keep_text=True))
     f = materialize(refined_forecast(spark, source_dir, compat=True))
     return SP.build_fact_compat(r, f)
