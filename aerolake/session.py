@@ -31,18 +31,19 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder of the shared checkpoint location and
+    continue from the written copy.
 
     Used where one intermediate result feeds several branches of a plan: Spark pushes different
     filters into each branch, which defeats exchange reuse and would recompute the input each time.
-    A reliable checkpoint also cuts the lineage, so a lost executor never forces a recomputation
-    from the raw inputs."""
+    Reading the written columns back lets every branch prune columns and push its own filters into
+    the scan, and it cuts the lineage, so a lost executor never forces a recomputation from the raw
+    inputs."""
     spark = df.sparkSession
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = f"{run_folder(spark, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
