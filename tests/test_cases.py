@@ -373,3 +373,43 @@ def test_read_json_records_back_to_back(spark, tmp_dir):
     got = files.read_json_records(spark, tmp_dir).collect()
     assert sorted(r.location for r in got) == ["a}{b", "c", "d"]
     assert [r.city for r in got if r.location == "a}{b"] == ['x "q" {']
+
+
+def _hav(lat1, lon1, lat2, lon2):
+    p1, p2 = math.radians(lat1), math.radians(lat2)
+    a = math.sin(math.radians(lat2 - lat1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
+    return 2 * 6371.0 * math.atan2(math.sqrt(a), math.sqrt(1 - a))
+
+
+def test_fact_across_antimeridian(spark):
+    fc = _refined_fc(spark, [("temp_2m", 10.0, "2024-01-10T00:00:00Z", 0.0, -179.75, "2024-01-10", "00"),
+                             ("temp_2m", 20.0, "2024-01-10T00:00:00Z", 0.0, 178.0, "2024-01-10", "00")])
+    r = _readings(spark, [rd(lat=0.0, lon=179.9)])
+    plain = SP.build_fact(r, fc).first()
+    wrapped = SP.build_fact(r, fc, wrap=True).first()
+    assert plain.nearest_grid_lon == 178.0 and plain.forecast_value == 20.0
+    assert wrapped.nearest_grid_lon == -179.75
+    d1, d2 = _hav(0, 179.9, 0, -179.75), _hav(0, 179.9, 0, 178.0)
+    exp = (10 / d1 ** 2 + 20 / d2 ** 2) / (1 / d1 ** 2 + 1 / d2 ** 2)
+    assert abs(wrapped.forecast_value - exp) < 1e-9 and abs(wrapped.distance_km - d1) < 1e-9
+
+
+def test_match_tolerance(spark):
+    fc = _refined_fc(spark, [("temp_2m", 1.0, "2024-01-10T00:00:00Z", 10.0, 10.0, "2024-01-10", "00")])
+    r = _readings(spark, [rd(ts=dt.datetime(2024, 1, 10, 2, tzinfo=UTC)), rd(parameter="o3", ts=dt.datetime(2024, 1, 11, tzinfo=UTC))])
+    got = {x.parameter: x.diff_hours for x in SP.match_forecast_time(r, fc, tolerance_hours=3).collect()}
+    assert got == {"pm25": -2.0}
+
+
+def test_legacy_weighting(spark):
+    # Cells at the site (0 km) and 0.5 degrees north: the exact hit weighs 1.0, not its own value.
+    fc = _refined_fc(spark, [("dewpoint_2m", 10.0, "2024-01-10T00:00:00Z", 10.0, 10.0, "2024-01-10", "00"),
+                             ("dewpoint_2m", 20.0, "2024-01-10T00:00:00Z", 10.5, 10.0, "2024-01-10", "00"),
+                             ("dewpoint_2m", None, "2024-01-10T00:00:00Z", 9.75, 10.0, "2024-01-10", "00")])
+    r = _readings(spark, [rd()])
+    default = SP.build_fact(r, fc, variable="dewpoint_2m").first().forecast_value
+    assert default == 10.0
+    rc = r.withColumn("_ts_text", F.lit("2024-01-10T01:00:00Z"))
+    legacy = SP.build_fact_compat(rc, fc, variables=["dewpoint_2m"]).first().forecast_value
+    w2, w3 = 1 / _hav(10, 10, 10.5, 10) ** 2, 1 / _hav(10, 10, 9.75, 10) ** 2
+    assert abs(legacy - (10 * 1.0 + 20 * w2) / (1.0 + w2 + w3)) < 1e-9
