@@ -43,13 +43,20 @@ def _finish(queries: list[StreamingQuery], available_now: bool) -> list[Streamin
 
 
 def alerts_query(records: DataFrame, alerts_path: str, checkpoint: str, available_now: bool = True,
-                 interval: str = "1 minute", publish=None) -> StreamingQuery:
+                 interval: str = "1 minute", publish=None, dedupe_within: str | None = None) -> StreamingQuery:
     """Decode stream records and append one hazard alert per qualifying record to a Parquet table.
 
-    ``publish(batch_df, batch_id)``, when given, also receives each micro-batch of alerts (for
-    example to hand subject and message to a notification service); the table is written first,
-    and the callback must tolerate a replayed ``batch_id`` after a restart."""
-    alerts = AL.hazard_alerts(ingest.decode_records(records)).select(*S.ALERTS.fieldNames())
+    Every delivery alerts, so a re-polled reading alerts again; ``dedupe_within`` (for example
+    ``"24 hours"``) instead drops repeats of a (location, parameter, reading time) that arrive within
+    that long of the first, with state bounded by an arrival-time watermark. ``publish(batch_df,
+    batch_id)``, when given, also receives each micro-batch of alerts (for example to hand subject
+    and message to a notification service); the table is written first, and the callback must
+    tolerate a replayed ``batch_id`` after a restart."""
+    decoded = ingest.decode_records(records)
+    if dedupe_within:
+        decoded = decoded.withWatermark("arrival_time", dedupe_within).dropDuplicatesWithinWatermark(
+            ["location", "parameter", "timestamp"])
+    alerts = AL.hazard_alerts(decoded).select(*S.ALERTS.fieldNames())
     if publish is None:
         w = alerts.writeStream.format("parquet").option("path", alerts_path).option("checkpointLocation", checkpoint) \
             .outputMode("append")
