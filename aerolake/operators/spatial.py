@@ -173,16 +173,19 @@ def cell_sets(neighbours: DataFrame) -> DataFrame:
 
 def set_timelines(sets: DataFrame, forecast: DataFrame, match_variable: str) -> DataFrame:
     """Per cell set, the forecast instances at which one of its cells has a ``match_variable`` row:
-    one row per distinct forecast time, carrying the latest cycle that offers it."""
-    cell_times = (forecast.filter(F.col("variable") == match_variable)
-                  .select(*CELL, *CYCLE, AF.parse_timestamp("forecast_time").alias("ft"))
+    one row per distinct forecast time, carrying the latest cycle that offers it.
+
+    The latest cycle is found as the largest cycle start instant (a hash aggregation), and its text
+    columns come from a lookup with one row per cycle."""
+    start = AF.cycle_start("cycle_date", "cycle_hour")
+    rows = forecast.filter(F.col("variable") == match_variable)
+    cell_times = (rows.select(*CELL, start.alias("cs"), AF.parse_timestamp("forecast_time").alias("ft"))
                   .filter(F.col("ft").isNotNull()).distinct())
+    cycles = rows.groupBy(start.alias("cs")).agg(F.max(F.struct(*CYCLE)).alias("_c")).select(
+        "cs", F.col("_c.cycle_date").alias("cycle_date"), F.col("_c.cycle_hour").alias("cycle_hour"))
     members = sets.select("cells").distinct().select("cells", F.inline("cells"))
-    st = members.join(cell_times, CELL, "inner")
-    start = AF.cycle_start("cycle_date", "cycle_hour")
-    return st.groupBy("cells", "ft").agg(
-        F.max_by(F.struct(*CYCLE), F.struct(start.alias("s"), F.col("cycle_date"), F.col("cycle_hour"))).alias("_c")
-    ).select("cells", "ft", F.col("_c.cycle_date").alias("cycle_date"), F.col("_c.cycle_hour").alias("cycle_hour"))
+    best = members.join(cell_times, CELL, "inner").groupBy("cells", "ft").agg(F.max("cs").alias("cs"))
+    return best.join(cycles, "cs", "inner").select("cells", "ft", *CYCLE)
 
 
 def nearest_time_intervals(timelines: DataFrame, key: str = "cells") -> DataFrame:
