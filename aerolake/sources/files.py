@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from aerolake import constants as K
 from aerolake import schemas as S
+from aerolake.session import shared_root
 
 # One flat JSON object: strings may hold braces, '}{' and escaped quotes.
 _FLAT_OBJECT = r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}'
@@ -112,6 +113,7 @@ def cap_rows(df: DataFrame, n: int = K.BACKFILL_ROW_CAP, order_by: list[str] | N
     are interchangeable only if the order covers every column."""
     if not order_by:
         return df.limit(n)
+    shared_root(df.sparkSession)
     keys = [F.col(c).asc_nulls_first() for c in order_by]
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     ranged = ranged.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
