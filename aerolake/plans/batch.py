@@ -276,15 +276,28 @@ def build_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------- quality
+def _src_or_none(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
+    """A source table, or None when it cannot be read (reported as a finding, never raised)."""
+    try:
+        df = _src(spark, source_dir, name)
+        df.schema
+        return df
+    except AnalysisException:
+        return None
+
+
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Failing checks on the refined readings and forecast."""
-    return Q.quality_report(refined_readings(spark, source_dir), refined_forecast(spark, source_dir), spark)
+    """Failing checks on the refined readings and forecast; an unreadable input is a finding."""
+    raw_r = _src_or_none(spark, source_dir, "raw_readings")
+    raw_f = _src_or_none(spark, source_dir, "raw_forecast")
+    return Q.quality_report(None if raw_r is None else R.refine_readings(raw_r),
+                            None if raw_f is None else R.refine_forecast(raw_f), spark)
 
 
 def quality_report_raw(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Failing checks on the raw reading and forecast inputs."""
-    return Q.quality_report(_src(spark, source_dir, "raw_readings"), _src(spark, source_dir, "raw_forecast"),
-                            spark, raw=True)
+    """Failing checks on the raw reading and forecast inputs; an unreadable input is a finding."""
+    return Q.quality_report(_src_or_none(spark, source_dir, "raw_readings"),
+                            _src_or_none(spark, source_dir, "raw_forecast"), spark, raw=True)
 
 
 def duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:

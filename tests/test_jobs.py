@@ -127,3 +127,13 @@ def test_quantile_ranks_within_bound(spark):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             tol = max(1, int(0.01 * n))
             assert ranks and min(abs(rk - target) for rk in ranks) <= tol, (k, q)
+
+
+def test_quality_report_unreadable_input(spark, tmp_dir):
+    import shutil
+    shutil.copytree(os.path.join(data_dir(SF), "raw_forecast.parquet"), os.path.join(tmp_dir, "raw_forecast.parquet")) \
+        if os.path.isdir(os.path.join(data_dir(SF), "raw_forecast.parquet")) else \
+        shutil.copy(os.path.join(data_dir(SF), "raw_forecast.parquet"), os.path.join(tmp_dir, "raw_forecast.parquet"))
+    got = {(r.table_name, r.check_name): (r.failed, r.total) for r in B.quality_report(spark, tmp_dir).collect()}
+    assert got[("readings", "read_failed")] == (1, None)
+    assert ("forecast", "null_value") in got
