@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import toxicity
+from aerolake.llm import exact_dedup, packing, token_counts, toxicity
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -25,3 +25,19 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return (toxicity.score_toxicity(docs, model, score_col="score")
             .select("doc_id", is_held_out().alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the one that stays of those with the same text, the newest (largest) id."""
+    return exact_dedup.exact_duplicates(_table(spark, source_dir, "documents"), keep_largest=True)
+
+
+def context_token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents and tokens within, and left by, every context limit over all documents."""
+    docs = _table(spark, source_dir, "documents")
+    return token_counts.context_totals(token_counts.length_histogram(docs))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's pieces packed into sequences of at most 1024 tokens."""
+    return packing.pack_documents(_table(spark, source_dir, "documents").select("doc_id", "text"))
