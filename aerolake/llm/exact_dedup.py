@@ -2,13 +2,13 @@
 
 Spark samples splitters and range-partitions the normalised texts, sorts each partition (spilling to
 disk where needed), and equal texts lie next to each other. Neighbours are compared in full. The
-identifier is part of the order, so that a text with very many copies is spread over as many
-partitions as it needs; runs that touch a partition's edge are joined afterwards by their text, at
+order is that of a text's beginning, then its digest, so that the splitters sampled on Spark's driver
+stay small, then the identifier, so that a text with very many copies is spread over as many
+partitions as it needs. Runs that touch a partition's edge are joined afterwards by their text, at
 most two for each partition."""
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,20 +30,20 @@ def lower_ascii(texts: pa.Array) -> pa.Array:
 class _Run:
     """Equal texts in a row: the ids seen so far, the first being the one that stays."""
 
-    def __init__(self, text: pa.Scalar, number: int):
-        self.text, self.number, self.ids = text, number, []
+    def __init__(self, text: pa.Scalar, sha: pa.Scalar, number: int):
+        self.text, self.sha, self.number, self.ids = text, sha, number, []
 
     def rows(self, schema: pa.Schema, edge: int | None) -> pa.RecordBatch:
         """``edge`` numbers the runs at the edges of partitions in the order of the sort."""
         ids = pa.concat_arrays(self.ids)
         n = len(ids)
-        text = self.text.as_py().encode()
+        text = None if edge is None else self.text.as_py()
         first = pa.array([True] + [False] * (n - 1))
         return pa.RecordBatch.from_arrays([
             ids, pa.repeat(ids[0], n), pa.repeat(pa.scalar(n, pa.int64()), n), first,
-            pa.repeat(pa.scalar(hashlib.sha256(text).digest(), pa.binary()), n),
+            pa.repeat(self.sha, n),
             pa.repeat(pa.scalar(edge, pa.int64()), n),
-            pa.array([None if edge is None else text] + [None] * (n - 1), pa.binary())], schema=schema)
+            pa.array([text] + [None] * (n - 1), pa.string())], schema=schema)
 
 
 def _runs(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -64,7 +64,7 @@ def _runs(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.R
             if run is not None:
                 done.append(run.rows(schema, None if run.number else 2 * part))
                 rows += done[-1].num_rows
-            run = _Run(texts[at], 0 if run is None else run.number + 1)
+            run = _Run(texts[at], batch.column(2)[at], 0 if run is None else run.number + 1)
             run.ids.append(ids.slice(at, end - at))
         if rows >= 10_000:
             yield from pa.Table.from_batches(done).combine_chunks().to_batches()
@@ -83,12 +83,15 @@ def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     empty. The smallest id stays, or the largest with ``keep_largest``; null ids only stay where a
     group has no other, and of rows equal in id and text one stays. Other columns are ignored."""
     order = F.desc_nulls_last("id") if keep_largest else F.asc_nulls_last("id")
+    keys = ["begins", "sha", order]
     ordered = (docs.select(F.col(id_col).alias("id"), lower_ascii(F.col(text_col)).alias("text"))
-               .repartitionByRange("text", order).sortWithinPartitions("text", order))
+               .select("id", "text", F.unhex(F.sha2("text", 256)).alias("sha"),
+                       F.substring("text", 1, 32).alias("begins"))
+               .repartitionByRange(*keys).sortWithinPartitions(*keys).select("id", "text", "sha"))
     id_type = docs.schema[id_col].dataType
     fields = [("id", id_type), ("keep_id", id_type), ("group_size", T.LongType()),
               ("first", T.BooleanType()), ("sha", T.BinaryType()), ("edge", T.LongType()),
-              ("edge_text", T.BinaryType())]
+              ("edge_text", T.StringType())]
     schema = T.StructType([T.StructField(n, t) for n, t in fields])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +99,7 @@ def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         if head is None:
             return
         kinds = [head.schema.field(0).type] * 2 + [pa.int64(), pa.bool_(), pa.binary(), pa.int64(),
-                                                   pa.binary()]
+                                                   pa.string()]
         out = pa.schema([(n, k) for (n, _), k in zip(fields, kinds)])
         yield from _runs((b for part in ([head], batches) for b in part), out)
 
