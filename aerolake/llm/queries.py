@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import exact_dedup, packing, token_counts, toxicity
+from aerolake.llm import exact_dedup, packing, simhash, token_counts, toxicity
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -41,3 +41,8 @@ def context_token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's pieces packed into sequences of at most 1024 tokens."""
     return packing.pack_documents(_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near copies that it belongs to."""
+    return simhash.near_duplicates(_table(spark, source_dir, "documents"))
