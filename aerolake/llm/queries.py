@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import exact_dedup, packing, simhash, token_counts, toxicity
+from aerolake.llm import exact_dedup, neighbours, packing, simhash, token_counts, toxicity
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,9 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near copies that it belongs to."""
     return simhash.near_duplicates(_table(spark, source_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, searched among all."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
