@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import exact_dedup, neighbours, packing, simhash, token_counts, toxicity
+from aerolake.llm import (exact_dedup, neighbours, packing, personal_data, secrets, simhash,
+                          token_counts, toxicity)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -52,3 +53,25 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, searched among all."""
     vectors = _table(spark, source_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def _span_digests(found: DataFrame, names: tuple[str, ...], strict: int) -> DataFrame:
+    """Counts of the first ``strict`` kinds, a digest of their spans, and all spans as text."""
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(F.array(*map(F.lit, names)), s["kind"]), s["first"], s["last"])), ",")
+    count = lambda i: F.size(F.filter("spans", lambda s: s["kind"] == i)).cast("long")
+    return found.select("doc_id", *[count(i).alias(f"n_{names[i]}") for i in range(strict)],
+                        F.sha2(text(F.filter("spans", lambda s: s["kind"] < strict)), 256)
+                        .alias("base_sha256"), text(F.col("spans")).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document."""
+    found = secrets.find_secrets(_table(spark, source_dir, "documents"))
+    return _span_digests(found, tuple(r.kind for r in secrets.RULES), 3)
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mail and network addresses, card and phone numbers in every document."""
+    found = personal_data.personal_data(_table(spark, source_dir, "documents"))
+    return _span_digests(found, personal_data.KINDS, personal_data.STRICT)

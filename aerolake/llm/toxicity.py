@@ -20,6 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.llm.logistic import fit_logistic
+
 SEGMENT = 5            # characters of a segment, the blank before a word included
 WINDOW_BYTES = 48      # windows end at the first word boundary after so many bytes
 LONGEST_WINDOW = 512   # text without blanks is cut here
@@ -115,21 +117,6 @@ def _features(texts: Iterable[str | None], toxic: bytes, ordinary: bytes) -> np.
     return np.array(rows, dtype=float).reshape(-1, 3)
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, ...]:
-    """Ridge logistic regression by Newton steps."""
-    x = np.column_stack([np.ones(len(x)), x])
-    w = np.zeros(x.shape[1])
-    ridge = np.diag([1e-3] + [1e-1] * (x.shape[1] - 1))
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + ridge,
-                               x.T @ (weight * (y - p)) - ridge @ w)
-        w += np.clip(step, -5, 5)
-        if np.abs(step).max() < 1e-8:
-            break
-    return tuple(float(v) for v in w)
-
-
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
                  text_col: str = "text", label_col: str = "toxic", sample_per_class: int = 3000,
                  sample_chars: int = 20_000) -> ToxicityModel:
@@ -165,7 +152,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
         return ToxicityModel(toxic, ordinary, (math.log(share / (1 - share)), 0.0, 0.0, 0.0))
     y = np.array([y for _, y in held], dtype=float)
     weight = np.where(y == 1, counts[1] / y.sum(), counts[0] / (1 - y).sum())
-    return ToxicityModel(toxic, ordinary, _fit_logistic(
+    return ToxicityModel(toxic, ordinary, fit_logistic(
         _features([t for t, _ in held], toxic, ordinary), y, weight * len(y) / weight.sum()))
 
 
