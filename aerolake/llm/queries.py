@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import (exact_dedup, neighbours, packing, personal_data, secrets, simhash,
-                          token_counts, toxicity)
+from aerolake.llm import (exact_dedup, line_dedup, mixing, neighbours, packing, personal_data, secrets,
+                          simhash, token_counts, toxicity)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def is_held_out(doc_id: str = "doc_id"):
+def is_held_out(doc_id: str = "doc_id") -> Column:
     """A fifth of all documents, told by the checksum of the id: never used to learn labels."""
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
@@ -75,3 +75,20 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mail and network addresses, card and phone numbers in every document."""
     found = personal_data.personal_data(_table(spark, source_dir, "documents"))
     return _span_digests(found, personal_data.KINDS, personal_data.STRICT)
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that repeat, or nearly repeat, an earlier one."""
+    return line_dedup.remove_repeated_lines(_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def mix_levels() -> dict[str, Column]:
+    """The tree of a mix. Long texts are a domain of their own, so that a mix can favour them."""
+    return {"domain": F.when(F.length("text") >= 8000, "long-form").otherwise("short-form"),
+            "lang": F.col("lang"), "source": F.col("source")}
+
+
+def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents of a training run as long as the corpus in which small sources weigh more."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang", "source")
+    return mixing.mix_sources(docs, levels=mix_levels()).drop("text")
