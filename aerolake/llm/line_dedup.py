@@ -1,6 +1,6 @@
 """Repeated and nearly repeated lines removed by an exact set-similarity join.
 
-A line's tokens are its five-word shingles. Lines with the same words are grouped first. The tokens of
+A line's tokens are its five-word shingles. Equal lines are grouped first. The tokens of
 each remaining line are ordered by rarity; two lines can only be similar if they share one of the first
 few (the prefix), have a similar number of tokens, and enough tokens left after the shared one. The
 Jaccard similarity of the pairs that remain is computed in full, and the later line is removed.
@@ -20,25 +20,30 @@ BROADCAST_LINES = 1_000_000  # up to so many 8-byte keys are sent to every task,
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``text_key``, ``pos`` and ``words`` of every line with a word, and two hashes of its words."""
+    """``id``, ``text_key``, ``pos``, ``line`` and two hashes of every line that is not blank."""
     return (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
                         F.posexplode(F.split(F.col(text_col), "\n")).alias("pos", "line"))
-            .withColumn("words", F.array_remove(F.split("line", " "), ""))
-            .where(F.size("words") > 0)
-            .select("id", "text_key", "pos", "words", F.xxhash64("words").alias("h1"),
-                    F.xxhash64(F.lit(1), "words").alias("h2")))
+            .withColumn("line", F.trim("line")).where("line <> ''")
+            .select("*", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")))
 
 
-def _tokens(words: str = "words") -> Column:
-    """The distinct shingles' hashes; a line shorter than a shingle is one token."""
-    count = F.greatest(F.size(words) - SHINGLE + 1, F.lit(1))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), count),
-                                        lambda i: F.xxhash64(F.slice(F.col(words), i, SHINGLE))))
+def _words() -> Column:
+    """Hashes of the line's words."""
+    return F.transform(F.array_remove(F.split("line", " "), ""), lambda w: F.xxhash64(w))
+
+
+def _tokens(words: str = "words", step: int = 1) -> Column:
+    """The hashes of the shingles that start at every ``step``-th word; a shorter line is one token."""
+    last = F.greatest(F.size(words) - SHINGLE, F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last, F.lit(step)),
+                       lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE)]))
 
 
 def _common_buckets(lines: DataFrame) -> list[int]:
-    """Buckets with over four times the mean number of tokens: a quarter of all buckets at most."""
-    counts = (lines.select(F.explode(_tokens()).alias("t"))
+    """Buckets with over four times the mean number of tokens: a quarter of all buckets at most.
+
+    Shingles are counted end to end, so that every word of the corpus is counted once."""
+    counts = (lines.select(F.explode(_tokens(step=SHINGLE)).alias("t"))
               .groupBy(F.col("t").bitwiseAND(RARITY_BUCKETS - 1).alias("bucket")).agg(F.count("*").alias("n")))
     counts = materialize(counts, "line-token-counts")
     mean = (counts.agg(F.sum("n").alias("n")).first()["n"] or 0) / RARITY_BUCKETS
@@ -46,15 +51,17 @@ def _common_buckets(lines: DataFrame) -> list[int]:
 
 
 def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``h1``, ``h2`` of the lines (by their words) that are similar to a line that first occurs earlier."""
+    """``h1``, ``h2`` of the lines that are similar to a line that first occurs earlier."""
     lines = _lines(docs, id_col, text_col)
-    long_lines = lines.where(F.size("words") > SHINGLE)  # shorter ones have one token, all or nothing
-    common = _common_buckets(long_lines)
+    split = lambda rows: rows.withColumn("words", _words())
+    common = _common_buckets(split(lines))
     top = 1 << 62
     rank = lambda t: t.bitwiseAND(top - 1) + F.when(
         t.bitwiseAND(RARITY_BUCKETS - 1).isin(common), F.lit(top)).otherwise(F.lit(0)) if common else t
     need = lambda n: F.ceil(F.lit(SIMILARITY) * n - 1e-9)
-    ordered = long_lines.select("h1", "h2", F.sort_array(F.transform(_tokens(), rank)).alias("t"))
+    tokens = F.array_distinct(_tokens())
+    ordered = split(lines).select("h1", "h2", F.sort_array(
+        F.transform(tokens, rank) if common else tokens).alias("t"))
     prefix = ordered.select("h1", "h2", F.size("t").alias("n"), F.slice(
         "t", F.lit(1), (F.size("t") - need(F.size("t")) + 1).cast("int")).alias("t"))
     # one row for each different line, then one for each token of its prefix
@@ -65,20 +72,25 @@ def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     met = materialize(met, "line-prefixes")
     a, b = met.alias("a"), met.alias("b")
     rest = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    least = SIMILARITY / (1 + SIMILARITY)
+    least = (F.col("a.n") + F.col("b.n")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9
+    # shared tokens lie in both prefixes, or after the prefix of one of the two lines
+    after = F.greatest(need(F.col("a.n")), need(F.col("b.n"))) - 1
     pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.h1") < F.col("b.h1"))
                     & (F.col("a.n") >= F.col("b.n") * SIMILARITY - 1e-9)
-                    & (F.col("b.n") >= F.col("a.n") * SIMILARITY - 1e-9)
-                    & (rest >= (F.col("a.n") + F.col("b.n")) * least - 1e-9))
-             .select(F.col("a.h1").alias("a"), F.col("b.h1").alias("b")).distinct())
+                    & (F.col("b.n") >= F.col("a.n") * SIMILARITY - 1e-9))
+             .select(F.col("a.h1").alias("a"), F.col("b.h1").alias("b"), (rest - least).alias("rest"),
+                     (after - least).alias("after"))
+             .groupBy("a", "b").agg(F.max("rest").alias("rest"), F.max("after").alias("after"),
+                                    F.count("*").alias("met"))
+             .where("rest >= 0 and met + after >= 0").select("a", "b"))
     pairs = materialize(pairs, "line-pairs")
     wanted = pairs.select(F.col("a").alias("h1")).unionByName(pairs.select(F.col("b").alias("h1"))).distinct()
     wanted = materialize(wanted, "line-candidates")
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
-    sets = (long_lines.join(wanted, "h1").groupBy("h1", "h2")
-            .agg(F.min(F.struct("id", "text_key", "pos")).alias("first"), F.first("words").alias("words"))
-            .select("h1", "h2", "first", _tokens().alias("t")))
+    sets = (lines.join(wanted, "h1").groupBy("h1", "h2")
+            .agg(F.min(F.struct("id", "text_key", "pos")).alias("first"), F.first("line").alias("line")))
+    sets = split(sets).select("h1", "h2", "first", F.array_distinct(_tokens()).alias("t"))
     sets = materialize(sets, "line-sets")
     one, two = (sets.select(F.col("h1").alias(k), *[F.col(c).alias(f"{c}_{k}") for c in ("h1", "h2", "first", "t")])
                 for k in ("a", "b"))
@@ -94,10 +106,10 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     """``id``, ``text_key`` (a hash of the text) and ``removed``, the positions from 0 of the lines to
     remove, for each document that has any.
 
-    Lines are in order of document id, then position. A line goes if an earlier one has the same words,
-    or if its words first occur after a line whose shingles have a Jaccard similarity of 0.8 or more.
-    Lines without words stay. Rows equal in id and text are one document."""
-    lines = _lines(docs, id_col, text_col).drop("words")
+    Lines are in order of document id, then position. A line goes if an earlier one is equal but
+    for outer blanks, or if it first occurs after a line whose shingles have a Jaccard similarity of 0.8
+    or more; a line of fewer words than a shingle is a single token. Blank lines stay. Rows equal in id and text are one document."""
+    lines = _lines(docs, id_col, text_col).drop("line")
     again = (lines.groupBy("h1", "h2").agg(F.min(F.struct("id", "text_key", "pos")).alias("first"),
                                            F.max(F.struct("id", "text_key", "pos")).alias("last"))
              .where("first < last").select("h1", "h2", "first"))
