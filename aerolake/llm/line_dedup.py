@@ -2,8 +2,8 @@
 
 A line's tokens are its five-word shingles. Equal lines are grouped first. The tokens of
 each remaining line are ordered by rarity; two lines can only be similar if they share one of the first
-few (the prefix), have a similar number of tokens, and enough tokens left after the shared one. The
-Jaccard similarity of the pairs that remain is computed in full, and the later line is removed.
+few (the prefix), have a similar number of tokens, enough tokens left after the shared one, and token
+bitmaps that differ in few bits. The Jaccard similarity of the pairs that remain is computed in full, and the later line is removed.
 Everything runs as Spark expressions."""
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from aerolake.session import materialize
 SHINGLE = 5
 SIMILARITY = 0.8
 RARITY_BUCKETS = 1 << 16  # tokens are counted by bucket, so that the counts stay small
+BITS = ("bits0", "bits1", "bits2", "bits3")
 BROADCAST_LINES = 1_000_000  # up to so many 8-byte keys are sent to every task, more are shuffled
 
 
@@ -39,6 +40,12 @@ def _tokens(words: str = "words", step: int = 1) -> Column:
                        lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE)]))
 
 
+def _bitmap() -> list[Column]:
+    """A bit for each token of ``t``, in four longs."""
+    return [F.expr(f"aggregate(t, 0L, (bits, x) -> bits | if((x >> 6) & 3 = {i}, "
+                   "shiftleft(1L, int(x & 63)), 0L))").alias(name) for i, name in enumerate(BITS)]
+
+
 def _common_buckets(lines: DataFrame) -> list[int]:
     """Buckets with over four times the mean number of tokens: a quarter of all buckets at most.
 
@@ -70,28 +77,33 @@ def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
            .withColumn("lines", F.count("*").over(Window.partitionBy("token")))
            .where("lines > 1").drop("lines"))
     met = materialize(met, "line-prefixes")
+    wanted = materialize(met.select("h1").distinct(), "line-candidates")
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    sets = (lines.join(wanted, "h1").groupBy("h1", "h2")
+            .agg(F.min(F.struct("id", "text_key", "pos")).alias("first"), F.first("line").alias("line")))
+    sets = split(sets).select("h1", "h2", "first", F.array_distinct(_tokens()).alias("t"))
+    sets = materialize(sets.select("*", *_bitmap()), "line-sets")
+
+    met = met.join(sets.select("h1", *BITS), "h1")
     a, b = met.alias("a"), met.alias("b")
+    total = F.col("a.n") + F.col("b.n")
     rest = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    least = (F.col("a.n") + F.col("b.n")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9
+    least = total * (SIMILARITY / (1 + SIMILARITY)) - 1e-9
     # shared tokens lie in both prefixes, or after the prefix of one of the two lines
     after = F.greatest(need(F.col("a.n")), need(F.col("b.n"))) - 1
+    # each bit that differs stands for a token that only one of the lines has
+    differ = sum(F.bit_count(F.col(f"a.{k}").bitwiseXOR(F.col(f"b.{k}"))) for k in BITS)
     pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.h1") < F.col("b.h1"))
                     & (F.col("a.n") >= F.col("b.n") * SIMILARITY - 1e-9)
-                    & (F.col("b.n") >= F.col("a.n") * SIMILARITY - 1e-9))
+                    & (F.col("b.n") >= F.col("a.n") * SIMILARITY - 1e-9)
+                    & (differ <= total * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9))
              .select(F.col("a.h1").alias("a"), F.col("b.h1").alias("b"), (rest - least).alias("rest"),
                      (after - least).alias("after"))
              .groupBy("a", "b").agg(F.max("rest").alias("rest"), F.max("after").alias("after"),
                                     F.count("*").alias("met"))
              .where("rest >= 0 and met + after >= 0").select("a", "b"))
     pairs = materialize(pairs, "line-pairs")
-    wanted = pairs.select(F.col("a").alias("h1")).unionByName(pairs.select(F.col("b").alias("h1"))).distinct()
-    wanted = materialize(wanted, "line-candidates")
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    sets = (lines.join(wanted, "h1").groupBy("h1", "h2")
-            .agg(F.min(F.struct("id", "text_key", "pos")).alias("first"), F.first("line").alias("line")))
-    sets = split(sets).select("h1", "h2", "first", F.array_distinct(_tokens()).alias("t"))
-    sets = materialize(sets, "line-sets")
     one, two = (sets.select(F.col("h1").alias(k), *[F.col(c).alias(f"{c}_{k}") for c in ("h1", "h2", "first", "t")])
                 for k in ("a", "b"))
     both = F.size(F.array_intersect("t_a", "t_b"))
