@@ -77,5 +77,3 @@ CYCLE_LOOKBACK_DAYS = 3
 # Calendar used when no reading has a timestamp.
 CALENDAR_FALLBACK_START = "2020-01-01"
 
-# Historical archive backfill cap.
-BACKFILL_ROW_CAP = 3_000_000

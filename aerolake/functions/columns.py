@@ -21,9 +21,11 @@ def station_id(location: Column | str = "location", country: Column | str = "cou
 def parse_timestamp(text: Column | str) -> Column:
     """ISO-8601 text (``Z``, ``+00:00``, fractional seconds, other offsets) to a timestamp.
 
-    Empty or unparsable text gives null instead of failing under ANSI mode. Text without an
-    offset is read in the session time zone, which the jobs pin to UTC."""
-    return F.try_to_timestamp(_c(text))
+    Text that is not a whole date and time (empty, ``12:00``, ``2024``) gives null instead of failing
+    under ANSI mode or being completed with today's date. Text without an offset is read in the
+    session time zone, which the jobs pin to UTC."""
+    text = _c(text)
+    return F.when(text.rlike(r"^\s*[+-]?\d{4,6}-\d{1,2}-\d{1,2}[T ]\d{1,2}:"), F.try_to_timestamp(text))
 
 
 def snap_coordinate(x: Column | str, places: int = 2) -> Column:
@@ -192,7 +194,10 @@ def encode_record(fields: list[str]) -> Column:
 def json_fields(text: Column | str) -> Column:
     """The top-level fields of a JSON object as a string map, or null when the text is not one
     well-formed JSON object. NaN and Infinity tokens are accepted as numbers."""
-    return F.from_json(_c(text), "map<string,string>", {"mode": "PERMISSIVE"})
+    # as the only element of an array: text after the object, or a second one, is an error there
+    objects = F.from_json(F.concat(F.lit("["), _c(text), F.lit("]")), "array<map<string,string>>",
+                          {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
 
 def is_json_object(text: Column | str) -> Column:

@@ -88,11 +88,8 @@ def station_map(readings: DataFrame) -> DataFrame:
     band, in one aggregation."""
     v = F.col("value")
     pm = F.when((F.col("parameter") == K.PPM_PARAMETER) & ~F.isnan(v), v)
-    # The band has hard edges, so the mean is summed exactly (as decimals) and does not depend on the
-    # order in which partitions are added up.
-    exact = F.avg(pm.try_cast("decimal(38,18)")).cast("double")
     agg = readings.groupBy("station_id").agg(*station_attributes(readings), F.count(F.lit(1)).alias("readings"),
-                                             exact.alias("mean_pm25"))
+                                             F.avg(pm).alias("mean_pm25"))
     return agg.select("station_id", F.col("_first.latitude").alias("latitude"),
                       F.col("_first.longitude").alias("longitude"), "readings", "mean_pm25",
                       AF.pm25_band("mean_pm25").alias("band"))
@@ -143,8 +140,10 @@ def weather_correlation(fact: DataFrame) -> DataFrame:
     no variance)."""
     a, f = F.col("actual_value"), F.col("forecast_value")
     ok = fact.filter(a.isNotNull() & f.isNotNull() & ~F.isnan(a) & ~F.isnan(f))
-    return ok.groupBy("region", "parameter").agg(F.count(F.lit(1)).alias("pairs"),
-                                                 F.corr("actual_value", "forecast_value").alias("correlation"))
+    varies = (F.min(a) < F.max(a)) & (F.min(f) < F.max(f))
+    return ok.groupBy("region", "parameter").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.when(varies, F.try_divide(F.covar_pop(a, f), F.stddev_pop(a) * F.stddev_pop(f))).alias("correlation"))
 
 
 def reading_arrival_lag(raw: DataFrame) -> DataFrame:

@@ -38,24 +38,6 @@ def null_checks(readings: DataFrame, ts: F.Column | None = None) -> DataFrame:
                                      ("pm25_out_of_range", "pm25_out_of_range", "pm25_rows")])
 
 
-def range_check(df: DataFrame, parameter: str = K.PPM_PARAMETER, low: float = K.PM25_RANGE[0],
-                high: float = K.PM25_RANGE[1], table: str = "readings") -> DataFrame:
-    """Values of ``parameter`` below ``low`` or above ``high`` (NaN counts as above); bounds pass."""
-    v = F.col("value")
-    hit = F.col("parameter") == parameter
-    agg = df.agg(F.count_if(hit).alias("n"), F.count_if(hit & ((v < low) | (v > high) | F.isnan(v))).alias("bad"))
-    return _report(table, agg, [(f"{parameter}_out_of_range", "bad", "n")])
-
-
-def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row (table_name, rows) per named table, each counted by an aggregate (not collected)."""
-    out = None
-    for name, df in tables.items():
-        one = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-        out = one if out is None else out.unionByName(one)
-    return out
-
-
 def forecast_checks(forecast: DataFrame) -> DataFrame:
     """Forecast check: null value (NaN is a value)."""
     agg = forecast.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("null_value"))

@@ -63,6 +63,8 @@ def radius_join(sites: DataFrame, cells: DataFrame, radius_deg: float = K.SEARCH
 
     ``wrap`` measures the longitude difference the short way round the 180 degree line."""
     lon_w, n = _lon_buckets(radius_deg, wrap)
+    if wrap:  # longitudes lie in (-180, 180]; -180 would count the cells at 180 twice
+        cells = cells.filter(F.col("grid_lon") > -180.0)
     c = cells.select(*CELL, F.floor(F.col("grid_lat") / radius_deg).alias("_bla"),
                      _lon_bucket(F.col("grid_lon"), lon_w, n).alias("_blo"))
     bla = F.floor(F.col("latitude") / radius_deg)
@@ -97,20 +99,15 @@ def nearest_grid_join(sites: DataFrame, cells: DataFrame, k: int = K.NEIGHBOURS_
 
 
 # ---------------------------------------------------------------------------- interpolation
-def attach_weather(neighbours: DataFrame, forecast: DataFrame, variables: list[str]) -> DataFrame:
-    """Forecast rows of each site's cells, long form: one row per neighbour cell and stored forecast
-    row of the requested variables (the variable filter reaches the Parquet scan)."""
-    f = forecast.filter(F.col("variable").isin(*variables)).select(
-        *CELL, *CYCLE, "forecast_time", "variable", "value")
-    return neighbours.select(*SITE, *CELL, "distance_km").join(f, CELL, "inner")
+def cell_weather(forecast: DataFrame, variables: list[str], neighbours: DataFrame) -> DataFrame:
+    """Only the cells in ``neighbours`` are aggregated: a small part of a global grid.
 
-
-def cell_weather(forecast: DataFrame, variables: list[str]) -> DataFrame:
-    """Per cell, cycle and forecast time, for each variable: the sum, count and maximum of its
+    Per cell, cycle and forecast time, for each variable: the sum, count and maximum of its
     non-null values and its row count. Interpolation only needs these: a cell's rows share one
     weight, so ``sum(v * w) = w * sum(v)``. Collapsing the long rows first makes the join with
     the sites as many times smaller as there are variables."""
-    f = forecast.filter(F.col("variable").isin(*variables))
+    f = forecast.filter(F.col("variable").isin(*variables)).join(
+        neighbours.select(*CELL).distinct(), CELL, "left_semi")
     aggs = []
     for v in variables:
         hit = F.col("variable") == v
@@ -129,7 +126,7 @@ def _idw_sums(v: str, km: Column, power: int) -> tuple[Column, Column, Column]:
     exact = F.max(F.when(has & (km == 0.0), mv))
     num = F.sum(F.when(has, sv * w))
     den = F.sum(F.when(has, n * w))
-    return F.coalesce(exact, F.try_divide(num, den)), F.coalesce(F.sum(n), F.lit(0)), F.coalesce(F.sum(cv), F.lit(0))
+    return F.coalesce(exact, F.try_divide(num, den)), F.count_if(has), F.coalesce(F.sum(cv), F.lit(0))
 
 
 def _site_weather(keys: DataFrame, neighbours: DataFrame, cells: DataFrame, variables: list[str],
@@ -149,7 +146,7 @@ def idw_interpolate(neighbours: DataFrame, forecast: DataFrame,
     ``cells_used`` counts the cells with a value; a group whose cells are all null is kept with a
     null value. Groups exist where at least one of the site's cells has a row."""
     variables = list(variables)
-    cw = cell_weather(forecast, variables).drop("forecast_time")
+    cw = cell_weather(forecast, variables, neighbours).drop("forecast_time")
     sites = neighbours.select(*SITE).distinct()
     wide = _site_weather(sites, neighbours, cw, variables, CELL, power)
     long = wide.select(*SITE, *CYCLE, "ft", F.inline(F.array(*[
@@ -179,11 +176,12 @@ def set_timelines(sets: DataFrame, forecast: DataFrame, match_variable: str) ->
     columns come from a lookup with one row per cycle."""
     start = AF.cycle_start("cycle_date", "cycle_hour")
     rows = forecast.filter(F.col("variable") == match_variable)
-    cell_times = (rows.select(*CELL, start.alias("cs"), AF.parse_timestamp("forecast_time").alias("ft"))
+    members = sets.select("cells").distinct().select("cells", F.inline("cells"))
+    near = rows.join(members.select(*CELL).distinct(), CELL, "left_semi")
+    cell_times = (near.select(*CELL, start.alias("cs"), AF.parse_timestamp("forecast_time").alias("ft"))
                   .filter(F.col("ft").isNotNull()).distinct())
     cycles = rows.groupBy(start.alias("cs")).agg(F.max(F.struct(*CYCLE)).alias("_c")).select(
         "cs", F.col("_c.cycle_date").alias("cycle_date"), F.col("_c.cycle_hour").alias("cycle_hour"))
-    members = sets.select("cells").distinct().select("cells", F.inline("cells"))
     best = members.join(cell_times, CELL, "inner").groupBy("cells", "ft").agg(F.max("cs").alias("cs"))
     return best.join(cycles, "cs", "inner").select("cells", "ft", *CYCLE)
 
@@ -239,7 +237,7 @@ def interpolate_instances(instances: DataFrame, neighbours: DataFrame, forecast:
     from the site's neighbour cells, in one aggregation over all variables."""
     need = instances.select(*SITE, *CYCLE, F.col("forecast_timestamp").alias("ft")).filter(
         F.col("ft").isNotNull()).distinct()
-    cw = cell_weather(forecast, variables).drop("forecast_time")
+    cw = cell_weather(forecast, variables, neighbours).drop("forecast_time")
     out = _site_weather(need, neighbours, cw, variables, [*CELL, *CYCLE, "ft"], power)
     return out.select(*SITE, *CYCLE, F.col("ft").alias("forecast_timestamp"), *[f"forecast_{v}" for v in variables])
 

@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolake import constants as K
 from aerolake import schemas as S
-from aerolake.session import shared_root
 
 # One flat JSON object: strings may hold braces, '}{' and escaped quotes.
 _FLAT_OBJECT = r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}'
@@ -30,11 +28,6 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType = S.R
     return objects.select(F.from_json("obj", schema, {"mode": "PERMISSIVE"}).alias("r")).select("r.*")
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read newline-delimited JSON with a fixed schema."""
-    return spark.read.schema(schema).json(path)
-
-
 def read_forecast_json(spark: SparkSession, path: str) -> DataFrame:
     """Read decoded forecast JSON lines stored under ``cycle_date=/cycle_hour=`` folders.
 
@@ -102,35 +95,6 @@ def write_archive_parquet(df: DataFrame, path: str, partition_by: list[str] | No
     writer.parquet(path)
 
 
-def cap_rows(df: DataFrame, n: int = K.BACKFILL_ROW_CAP, order_by: list[str] | None = None) -> DataFrame:
-    """Keep the first ``n`` rows in ``order_by`` order (ascending, nulls first).
-
-    Without an order any ``n`` rows are kept. With one, the rows are range-partitioned and sorted on
-    the order columns and checkpointed to the shared checkpoint folder, so partition bounds cannot
-    change between passes; per-partition counts (one small row per partition) then give each
-    partition's global offset, and a filter keeps exactly the first ``n`` rows. Nothing funnels
-    through a single task, however large ``n`` or the table is. Rows that tie on every order column
-    are interchangeable only if the order covers every column."""
-    if not order_by:
-        return df.limit(n)
-    shared_root(df.sparkSession)
-    keys = [F.col(c).asc_nulls_first() for c in order_by]
-    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ranged = ranged.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
-    pid = F.shiftrightunsigned("_id", 33)
-    pos = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
-    counts = sorted((int(r["p"]), int(r["c"])) for r in ranged.groupBy(pid.alias("p")).agg(F.count(F.lit(1)).alias("c")).collect())
-    offsets, total = {}, 0
-    for p, c in counts:
-        offsets[p] = total
-        total += c
-    pairs = []
-    for p, off in offsets.items():
-        pairs += [F.lit(p), F.lit(off)]
-    start = F.element_at(F.create_map(*pairs), pid) if pairs else F.lit(0)
-    return ranged.filter(start + pos < n).drop("_id")
-
-
 def compact_table(spark: SparkSession, src: str, dst: str, by: list[str], schema: T.StructType | None = None,
                   max_records_per_file: int = 5_000_000) -> DataFrame:
     """Rewrite a small-file partitioned table into few larger files per partition in a new folder.

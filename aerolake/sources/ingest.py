@@ -144,7 +144,7 @@ def listed_step0_cycles(manifest: DataFrame) -> DataFrame:
     return (manifest.filter(k.rlike(K.STEP0_KEY_PATTERN))
             .select(d.alias("cycle_date"), h1.alias("cycle_hour"), h2.alias("_h2"), "key")
             .filter((F.col("cycle_hour") == F.col("_h2")) & F.col("cycle_hour").isin(*K.CYCLE_HOURS))
-            .select(F.to_date("cycle_date", "yyyyMMdd").alias("cycle_day"), "cycle_date", "cycle_hour", "key")
+            .select(F.try_to_date("cycle_date", "yyyyMMdd").alias("cycle_day"), "cycle_date", "cycle_hour", "key")
             .filter(F.col("cycle_day").isNotNull()))
 
 
@@ -156,7 +156,7 @@ def latest_available_cycle(manifest: DataFrame, run_dates: DataFrame | None = No
     to the day after the latest cycle date named in the listing is evaluated. Candidates are
     expanded to the run dates they serve, so the lookup is an equi-join, not a range join."""
     if run_dates is None:
-        named = manifest.select(F.to_date(F.regexp_extract("key", r"^gfs\.(\d{8})/", 1), "yyyyMMdd").alias("d")) \
+        named = manifest.select(F.try_to_date(F.regexp_extract("key", r"^gfs\.(\d{8})/", 1), "yyyyMMdd").alias("d")) \
                         .filter(F.col("d").isNotNull())
         bounds = named.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
         run_dates = bounds.select(F.explode(F.sequence(F.date_add("lo", 1), F.date_add("hi", 1))).alias("run_date"))

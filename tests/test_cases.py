@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from aerolake import functions as AF
 from aerolake import schemas as S
 from aerolake.operators import alerts as AL
+from aerolake.operators import analytics as AN
 from aerolake.operators import dimensions as DM
 from aerolake.operators import quality as Q
 from aerolake.operators import refine as R
@@ -413,3 +414,39 @@ def test_legacy_weighting(spark):
     legacy = SP.build_fact_compat(rc, fc, variables=["dewpoint_2m"]).first().forecast_value
     w2, w3 = 1 / _hav(10, 10, 10.5, 10) ** 2, 1 / _hav(10, 10, 9.75, 10) ** 2
     assert abs(legacy - (10 * 1.0 + 20 * w2) / (1.0 + w2 + w3)) < 1e-9
+
+
+# ---------------------------------------------------------------------------- made-up odd inputs
+def test_station_map_averages_values_of_any_size(spark):
+    big = _readings(spark, [rd(parameter="pm25", value=1e21), rd(parameter="pm25", value=10.0)])
+    row = AN.station_map(big).first()
+    assert row.mean_pm25 == pytest.approx(5e20) and row.band == "red"
+    assert AN.station_map(_readings(spark, [rd(parameter="pm25", value=1e17)])).first().mean_pm25 == 1e17
+
+
+def test_partial_times_are_null(spark):
+    rows = spark.createDataFrame([("12:00",), ("2024",), ("",), ("2024-01-02T03:04:05Z",)], "t string")
+    got = [r.t for r in rows.select(AF.parse_timestamp("t").alias("t")).collect()]
+    assert got[:3] == [None] * 3 and got[3] is not None
+
+
+def test_only_single_json_objects_decode(spark):
+    texts = ['{"value":1}', '{"value":1} junk', '{"value":1}{"value":2}', '{"value":1},{"value":2}',
+             "{'value':1}", '{"value":NaN}', "[]", ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.ok for r in rows.select(AF.is_json_object("t").alias("ok")).collect()] == [
+        True, False, False, False, False, True, False, False]
+
+
+def test_foreign_keys_in_the_listing_are_ignored(spark):
+    keys = ["README.txt", "gfs.20261399/00/atmos/gfs.t00z.pgrb2.0p25.f000",
+            "gfs.20260601/06/atmos/gfs.t06z.pgrb2.0p25.f000"]
+    listing = spark.createDataFrame([(k,) for k in keys], "key string")
+    assert [(str(r.run_date), r.cycle_hour) for r in ingest.latest_available_cycle(listing).collect()] == [
+        ("2026-06-02", "06")]
+
+
+def test_correlation_of_constant_readings_is_null(spark):
+    fact = spark.createDataFrame([("europe", "o3", 1.0, 2.0), ("europe", "o3", 1.0, 3.0)],
+                                 "region string, parameter string, actual_value double, forecast_value double")
+    assert AN.weather_correlation(fact).first().correlation is None

@@ -41,18 +41,6 @@ def test_bucket_join_equals_cross_join(spark, sites, cells, radius, wrap):
     assert got == _brute(sites, cells, radius, wrap)
 
 
-def test_exact_top_n_equals_sort(spark):
-    rnd = random.Random(7)
-    rows = [(str(rnd.randint(0, 30)), str(rnd.randint(0, 5)), rnd.choice(["a", "b", None])) for _ in range(2000)]
-    rows += rows[:300]
-    df = spark.createDataFrame(rows, "k string, s string, t string").repartition(7)
-    order = ["k", "s", "t"]
-    got = [tuple(r) for r in files.cap_rows(df, 777, order).collect()]
-    key = lambda r: tuple((v is not None, v or "") for v in r)
-    assert sorted(got, key=key) == sorted(rows, key=key)[:777]
-    assert files.cap_rows(df, 10_000, order).count() == len(rows)
-
-
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.tuples(st.floats(0.1, 200.0), st.floats(-50.0, 350.0)), min_size=1, max_size=4))
 def test_idw_between_inputs(spark, cells):
