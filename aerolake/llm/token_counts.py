@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.tokens import default_vocabulary, encoding
+from aerolake.session import materialize
 
 BLOCK = 512  # lengths summed together first, so that no window holds more lengths than this
 
@@ -39,6 +40,7 @@ def context_totals(histogram: DataFrame) -> DataFrame:
     cut to the limit and ``all_tokens`` is the corpus. Between two rows truncated totals are linear:
     see ``truncated_total``. An empty histogram gives no rows."""
     block = F.floor(F.col("length") / BLOCK)
+    histogram = materialize(histogram, "token-lengths")  # small, and read twice
     h = histogram.withColumn("block", block).withColumn("tokens", F.col("length") * F.col("documents"))
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     every = Window.partitionBy(F.lit(1))
