@@ -3,7 +3,8 @@
 A line's tokens are its five-word shingles. Equal lines are grouped first. The tokens of
 each remaining line are ordered by rarity; two lines can only be similar if they share one of the first
 few (the prefix), have a similar number of tokens, enough tokens left after the shared one, and token
-bitmaps that differ in few bits. The Jaccard similarity of the pairs that remain is computed in full, and the later line is removed.
+bitmaps that differ in few bits. The Jaccard similarity of the pairs that remain is computed in full, and
+the later line is removed.
 Everything runs as Spark expressions."""
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 RARITY_BUCKETS = 1 << 16  # tokens are counted by bucket, so that the counts stay small
 BITS = ("bits0", "bits1", "bits2", "bits3")
-BROADCAST_LINES = 1_000_000  # up to so many 8-byte keys are sent to every task, more are shuffled
+BROADCAST_KEYS = 1_000_000  # up to so many 8-byte keys are sent to every task, more are shuffled
+LEADING, LEADERS = 4, 16  # first tokens whose earliest lines, up to so many, a line is compared with first
+PLACE = "struct(id, text_key, pos)"  # the order of lines
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -41,8 +44,8 @@ def _tokens(words: str = "words", step: int = 1) -> Column:
 
 
 def _bitmap() -> list[Column]:
-    """A bit for each token of ``t``, in four longs."""
-    return [F.expr(f"aggregate(t, 0L, (bits, x) -> bits | if((x >> 6) & 3 = {i}, "
+    """Four longs in which each token of ``t`` flips a bit: tokens that two lines share cancel out."""
+    return [F.expr(f"aggregate(t, 0L, (bits, x) -> bits ^ if((x >> 6) & 3 = {i}, "
                    "shiftleft(1L, int(x & 63)), 0L))").alias(name) for i, name in enumerate(BITS)]
 
 
@@ -57,61 +60,89 @@ def _common_buckets(lines: DataFrame) -> list[int]:
     return [r["bucket"] for r in counts.where(F.col("n") > max(4 * mean, 16)).collect()]
 
 
-def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``h1``, ``h2`` of the lines that are similar to a line that first occurs earlier."""
-    lines = _lines(docs, id_col, text_col)
-    split = lambda rows: rows.withColumn("words", _words())
-    common = _common_buckets(split(lines))
+def _need(n: str | Column) -> Column:
+    """The fewest tokens that a line of ``n`` tokens shares with a similar one."""
+    return F.ceil(F.lit(SIMILARITY) * n - 1e-9)
+
+
+def _prefixes(lines: DataFrame) -> DataFrame:
+    """``h1``, ``first``, ``n`` and ``t``, the rarest tokens, of each different line."""
+    words = lines.withColumn("words", _words())
+    common = _common_buckets(words)
     top = 1 << 62
-    rank = lambda t: t.bitwiseAND(top - 1) + F.when(
-        t.bitwiseAND(RARITY_BUCKETS - 1).isin(common), F.lit(top)).otherwise(F.lit(0)) if common else t
-    need = lambda n: F.ceil(F.lit(SIMILARITY) * n - 1e-9)
     tokens = F.array_distinct(_tokens())
-    ordered = split(lines).select("h1", "h2", F.sort_array(
-        F.transform(tokens, rank) if common else tokens).alias("t"))
-    prefix = ordered.select("h1", "h2", F.size("t").alias("n"), F.slice(
-        "t", F.lit(1), (F.size("t") - need(F.size("t")) + 1).cast("int")).alias("t"))
-    # one row for each different line, then one for each token of its prefix
-    met = (prefix.groupBy("h1", "h2").agg(F.first("n").alias("n"), F.first("t").alias("t"))
-           .select("h1", "n", F.posexplode("t").alias("place", "token"))
-           .withColumn("lines", F.count("*").over(Window.partitionBy("token")))
-           .where("lines > 1").drop("lines"))
-    met = materialize(met, "line-prefixes")
-    wanted = materialize(met.select("h1").distinct(), "line-candidates")
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    sets = (lines.join(wanted, "h1").groupBy("h1", "h2")
-            .agg(F.min(F.struct("id", "text_key", "pos")).alias("first"), F.first("line").alias("line")))
-    sets = split(sets).select("h1", "h2", "first", F.array_distinct(_tokens()).alias("t"))
-    sets = materialize(sets.select("*", *_bitmap()), "line-sets")
+    if common:
+        tokens = F.transform(tokens, lambda t: t.bitwiseAND(top - 1) + F.when(
+            t.bitwiseAND(RARITY_BUCKETS - 1).isin(common), F.lit(top)).otherwise(F.lit(0)))
+    return (words.select("h1", "h2", F.expr(PLACE).alias("first"), F.sort_array(tokens).alias("t"))
+            .select("h1", "h2", "first", F.size("t").alias("n"), F.slice(
+                "t", F.lit(1), (F.size("t") - _need(F.size("t")) + 1).cast("int")).alias("t"))
+            .groupBy("h1", "h2").agg(F.min("first").alias("first"), F.first("n").alias("n"), F.first("t").alias("t"))
+            .drop("h2"))
 
-    met = met.join(sets.select("h1", *BITS), "h1")
-    a, b = met.alias("a"), met.alias("b")
-    total = F.col("a.n") + F.col("b.n")
-    rest = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    least = total * (SIMILARITY / (1 + SIMILARITY)) - 1e-9
-    # shared tokens lie in both prefixes, or after the prefix of one of the two lines
-    after = F.greatest(need(F.col("a.n")), need(F.col("b.n"))) - 1
-    # each bit that differs stands for a token that only one of the lines has
-    differ = sum(F.bit_count(F.col(f"a.{k}").bitwiseXOR(F.col(f"b.{k}"))) for k in BITS)
-    pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.h1") < F.col("b.h1"))
-                    & (F.col("a.n") >= F.col("b.n") * SIMILARITY - 1e-9)
-                    & (F.col("b.n") >= F.col("a.n") * SIMILARITY - 1e-9)
-                    & (differ <= total * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9))
-             .select(F.col("a.h1").alias("a"), F.col("b.h1").alias("b"), (rest - least).alias("rest"),
-                     (after - least).alias("after"))
-             .groupBy("a", "b").agg(F.max("rest").alias("rest"), F.max("after").alias("after"),
-                                    F.count("*").alias("met"))
-             .where("rest >= 0 and met + after >= 0").select("a", "b"))
+
+def _few(keys: DataFrame) -> DataFrame:
+    """``keys``, sent to every task if there are few of them."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
+def _may_match(a: str, b: str) -> Column:
+    """Whether the sizes and bitmaps of two lines allow them to be similar."""
+    n = [F.col(f"{side}.n") for side in (a, b)]
+    # each bit that differs stands for at least one token that only one of the lines has
+    differ = sum(F.bit_count(F.col(f"{a}.{k}").bitwiseXOR(F.col(f"{b}.{k}"))) for k in BITS)
+    return ((n[0] >= n[1] * SIMILARITY - 1e-9) & (n[1] >= n[0] * SIMILARITY - 1e-9)
+            & (differ <= (n[0] + n[1]) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``h1``, ``h2`` of the later lines ``b`` of the ``pairs`` whose token sets are similar."""
     pairs = materialize(pairs, "line-pairs")
-    one, two = (sets.select(F.col("h1").alias(k), *[F.col(c).alias(f"{c}_{k}") for c in ("h1", "h2", "first", "t")])
-                for k in ("a", "b"))
+    paired = materialize(pairs.select(F.explode(F.array("a", "b")).alias("h1")).distinct(), "line-paired")
+    sets = sets.select("h1", "h2", "t").join(_few(paired), "h1")
     both = F.size(F.array_intersect("t_a", "t_b"))
-    later = F.col("first_a") > F.col("first_b")
-    return (pairs.join(one, "a").join(two, "b")
+    return (pairs.join(sets.select(F.col("h1").alias("a"), F.col("t").alias("t_a")), "a")
+            .join(sets.select(F.col("h1").alias("b"), "h2", F.col("t").alias("t_b")), "b")
             .where(both >= SIMILARITY * (F.size("t_a") + F.size("t_b") - both) - 1e-9)
-            .select(F.when(later, F.col("h1_a")).otherwise(F.col("h1_b")).alias("h1"),
-                    F.when(later, F.col("h2_a")).otherwise(F.col("h2_b")).alias("h2")).distinct())
+            .select(F.col("b").alias("h1"), "h2").distinct())
+
+
+def _led_pairs(met: DataFrame) -> DataFrame:
+    """Each line with some of the earliest lines that have one of its first tokens in common."""
+    met = met.where(F.col("place") < LEADING)
+    leaders = (met.groupBy("token", F.pmod("h1", F.lit(LEADERS)).alias("part"))
+               .agg(F.min(F.struct("first", "h1", "n", *BITS)).alias("lead")))
+    return (met.alias("b").join(leaders, "token").where(F.col("lead.first") < F.col("b.first"))
+            .where(_may_match("lead", "b")).select(F.col("lead.h1").alias("a"), F.col("b.h1").alias("b")).distinct())
+
+
+def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``h1``, ``h2`` of the lines that are similar to a line that first occurs earlier.
+
+    Each line is first compared with a few early lines that share one of its first tokens. Only the lines
+    that this does not settle are joined to all earlier ones: a group of lines that are similar
+    to each other gives few pairs for each line, however large it is."""
+    lines = _lines(docs, id_col, text_col)
+    prefixes = materialize(_prefixes(lines), "line-prefixes")
+    shared = prefixes.select(F.explode("t").alias("token")).groupBy("token").count().where("count > 1")
+    shared = materialize(shared.select("token"), "line-shared-tokens")
+    met = materialize(prefixes.select("h1", "first", "n", F.posexplode("t").alias("place", "token"))
+                      .join(_few(shared), "token"), "line-tokens")
+    wanted = materialize(met.select("h1").distinct(), "line-candidates")
+    sets = lines.join(_few(wanted), "h1").groupBy("h1", "h2").agg(F.first("line").alias("line"))
+    sets = sets.withColumn("words", _words()).select("h1", "h2", F.array_distinct(_tokens()).alias("t"))
+    sets = materialize(sets.select("*", *_bitmap()), "line-sets")
+    met = materialize(met.join(sets.select("h1", *BITS), "h1"), "line-bitmaps")
+
+    settled = materialize(_similar(_led_pairs(met), sets), "line-settled")
+    a, b = met.alias("a"), met.join(settled, "h1", "left_anti").alias("b")
+    # the first token that two similar lines share leaves enough tokens after it in both
+    rest = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+    least = (F.col("a.n") + F.col("b.n")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9
+    pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first"))
+                    & (rest >= least) & _may_match("a", "b"))
+             .select(F.col("a.h1").alias("a"), F.col("b.h1").alias("b")).distinct())
+    return settled.union(_similar(pairs, sets))
 
 
 def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -122,16 +153,14 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     for outer blanks, or if it first occurs after a line whose shingles have a Jaccard similarity of 0.8
     or more; a line of fewer words than a shingle is a single token. Blank lines stay. Rows equal in id and text are one document."""
     lines = _lines(docs, id_col, text_col).drop("line")
-    again = (lines.groupBy("h1", "h2").agg(F.min(F.struct("id", "text_key", "pos")).alias("first"),
-                                           F.max(F.struct("id", "text_key", "pos")).alias("last"))
+    again = (lines.groupBy("h1", "h2").agg(F.min(F.expr(PLACE)).alias("first"), F.max(F.expr(PLACE)).alias("last"))
              .where("first < last").select("h1", "h2", "first"))
     similar = similar_lines(docs, id_col=id_col, text_col=text_col)
     marks = (again.withColumn("all", F.lit(False))
              .unionByName(similar.withColumn("all", F.lit(True)), allowMissingColumns=True)
              .groupBy("h1", "h2").agg(F.max("all").alias("all"), F.min("first").alias("first")))
     marks = materialize(marks, "line-marks")
-    here = F.struct("id", "text_key", "pos")
-    return (lines.join(marks, ["h1", "h2"]).where(F.col("all") | (here > F.col("first")))
+    return (lines.join(marks, ["h1", "h2"]).where(F.col("all") | (F.expr(PLACE) > F.col("first")))
             .groupBy("id", "text_key").agg(F.collect_set("pos").alias("removed")))
 
 
