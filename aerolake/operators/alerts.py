@@ -77,10 +77,9 @@ def metric_alarms(points: DataFrame, rules: DataFrame) -> DataFrame:
     Points match a rule on namespace, metric and dimension; windows are ``period_s`` long and
     aligned to the Unix epoch (daily windows start at 00:00 UTC); the statistic (``Sum`` or
     ``Maximum``) covers the non-null values; a window is in alarm when the statistic breaches the
-    threshold in it and in the ``evaluation_periods - 1`` windows before it. The rule table is small
-    and broadcast; consecutive windows are found with an equi-join-free expansion, not a self join."""
+    threshold in it and in the ``evaluation_periods - 1`` windows before it. Consecutive windows are found with an equi-join-free expansion, not a self join."""
     keys = ["namespace", "metric_name", "dimension_name", "dimension_value"]
-    j = points.filter(F.col("value").isNotNull()).join(F.broadcast(rules), keys, "inner")
+    j = points.filter(F.col("value").isNotNull()).join(rules, keys, "inner")
     secs = F.unix_seconds("ts")
     period = F.col("period_s").cast("long")
     j = j.withColumn("_ws", secs - F.pmod(secs, period))

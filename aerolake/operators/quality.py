@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +15,9 @@ from aerolake import functions as AF
 from aerolake import schemas as S
 
 
+log = logging.getLogger("aerolake")
+
+
 def _report(table: str, agg: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
     """Unpivot one aggregate row into (table_name, check_name, failed, total) rows."""
     parts = [F.struct(F.lit(name).alias("check_name"), F.col(failed).cast("bigint").alias("failed"),
@@ -44,28 +52,26 @@ def forecast_checks(forecast: DataFrame) -> DataFrame:
     return _report("forecast", agg, [("null_value", "null_value", "rows")])
 
 
-def read_failed(spark: SparkSession, table: str) -> DataFrame:
-    """The finding for a table that could not be read."""
-    return spark.createDataFrame([(table, "read_failed", 1, None)], S.QUALITY_REPORT)
+def _findings(table: str, df: DataFrame | None, checks: Callable[[DataFrame], DataFrame]) -> list[tuple]:
+    """The failing checks of one table. They run here, since a damaged file only shows when it is read."""
+    if df is not None:
+        try:
+            return [tuple(r) for r in checks(df).filter("failed > 0").collect()]
+        except (PySparkException, Py4JJavaError) as error:
+            log.warning("cannot check %s: %s", table, error)
+    return [(table, "read_failed", 1, None)]
 
 
 def quality_report(readings: DataFrame | None, forecast: DataFrame | None, spark: SparkSession | None = None,
                    raw: bool = False) -> DataFrame:
     """The failing checks with counts; passing checks give no row. ``None`` for a table means it
-    could not be read, which is itself a finding. ``raw`` checks landed rows, where the time is
-    still text (null, empty or unparsable counts as null)."""
+    could not be read, which is itself a finding, as is a table whose files turn out to be damaged.
+    ``raw`` checks landed rows, where the time is still text (null, empty or unparsable counts as null)."""
     spark = spark or (readings or forecast).sparkSession
-    parts = []
-    if readings is None:
-        parts.append(read_failed(spark, "readings"))
-    else:
-        ts = AF.parse_timestamp("timestamp") if raw else None
-        parts.append(null_checks(readings, ts))
-    parts.append(read_failed(spark, "forecast") if forecast is None else forecast_checks(forecast))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter((F.col("failed") > 0) | (F.col("check_name") == "read_failed"))
+    ts = AF.parse_timestamp("timestamp") if raw else None
+    found = (_findings("readings", readings, lambda df: null_checks(df, ts))
+             + _findings("forecast", forecast, forecast_checks))
+    return spark.createDataFrame(found, S.QUALITY_REPORT)
 
 
 def duplicate_counts(table: str, df: DataFrame, keys: list[str]) -> DataFrame:

@@ -133,6 +133,15 @@ def lakehouse_run(spark: SparkSession, raw_readings: DataFrame, raw_forecast: Da
     return spark.createDataFrame(findings, S.QUALITY_REPORT)
 
 
+def lakehouse_run_from_files(spark: SparkSession, readings_path: str, forecast_path: str, root: str,
+                             as_of: dt.date | None = None) -> DataFrame:
+    """The scheduled batch over landed files: gzip JSON reading records (with their ``arrival_time``) below
+    ``readings_path`` and decoded forecast JSON lines in cycle folders below ``forecast_path``."""
+    use_utc(spark)
+    return lakehouse_run(spark, files.read_json_records(spark, readings_path, S.RAW_READINGS),
+                         files.read_forecast_json(spark, forecast_path), root, as_of)
+
+
 # ---------------------------------------------------------------------------- refinement jobs
 def refine_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refine landed raw readings and replace the refined readings table; returns the table."""
@@ -362,18 +371,22 @@ def api_poll_health(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.api_poll_health(_src(spark, source_dir, "api_responses"))
 
 
-def publish_latest_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+def publish_readings_to(responses: DataFrame, sink: str) -> None:
     """Flatten landed API responses and append each reading with a value, as a keyed JSON record,
-    to the reading stream sink (a Parquet folder); returns the published records."""
-    fetched = Observation("fetched_readings")
-    flat = ingest.flatten_api_results(_src(spark, source_dir, "api_responses")).observe(
-        fetched, F.count(F.lit(1)).alias("rows"))
+    to the lasting reading stream ``sink`` (a Parquet folder). Earlier records stay."""
+    fetched, published = Observation("fetched_readings"), Observation("published_readings")
+    flat = ingest.flatten_api_results(responses).observe(fetched, F.count(F.lit(1)).alias("rows"))
     pub = flat.filter(F.col("value").isNotNull()).select(
         "response_id", "position", F.col("location").alias("partition_key"),
         encode_record(S.READING_FIELDS).alias("data"))
+    pub.observe(published, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(sink)
+    Z.log.info("fetched %s readings, published %s records", fetched.get.get("rows"), published.get.get("rows"))
+
+
+def publish_latest_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed API responses published to a new reading stream sink; returns its records."""
     sink = run_folder(spark, "published_records")
-    published = Z.write_counted(pub, sink, name="reading stream sink")
-    Z.log.info("fetched %s readings, published %d records", fetched.get.get("rows"), published)
+    publish_readings_to(_src(spark, source_dir, "api_responses"), sink)
     return files.read_table(spark, sink)
 
 
@@ -398,12 +411,15 @@ def decode_cycle_to(spark: SparkSession, manifest: DataFrame, messages: DataFram
     msgs = messages.join(F.broadcast(picked), (messages["cycle_date"] == picked["_d"])
                          & (messages["cycle_hour"] == picked["_h"]), "left_semi")
     rows = ingest.expand_grid_messages(msgs)
-    if chosen.isEmpty():
+    cycle = chosen.first()
+    if cycle is None:
         Z.log.warning("no forecast cycle listed for %s", as_of.date())
         return spark.createDataFrame([], S.RAW_FORECAST)
     files.write_forecast_json(rows, out)
     try:
-        return files.read_forecast_json(spark, out).select(*S.RAW_FORECAST.fieldNames())
+        day = dt.datetime.strptime(cycle["cycle_date"], "%Y%m%d").date().isoformat()
+        return (files.read_forecast_json(spark, out).select(*S.RAW_FORECAST.fieldNames())
+                .where((F.col("cycle_date") == day) & (F.col("cycle_hour") == cycle["cycle_hour"])))
     except AnalysisException:
         return spark.createDataFrame([], S.RAW_FORECAST)
 

@@ -219,7 +219,7 @@ def metric_alarms_stream(spark: SparkSession, source: str, rules: DataFrame, out
     outs = []
     for p in periods:
         rp = rules.filter(F.col("period_s") == p)
-        j = points.withWatermark("ts", lateness).join(F.broadcast(rp), keys, "inner")
+        j = points.withWatermark("ts", lateness).join(rp, keys, "inner")
         g = j.groupBy("alarm_name", F.window("ts", f"{p} seconds")).agg(
             F.sum("value").alias("_sum"), F.max("value").alias("_max"), F.first("statistic").alias("statistic"),
             F.first("threshold").alias("threshold"), F.first("comparison_operator").alias("op"))

@@ -76,6 +76,14 @@ def test_decoder_writes_only_the_chosen_cycle(spark):
     assert len(dirs) == 1 and n > 0
     assert B.decode_cycle_to(spark, man, msgs, when, out).count() == n
     assert len(glob.glob(_local(out) + "/cycle_date=*/cycle_hour=*")) == 1
+    # an earlier run's cycle in the same folder is not returned
+    before = when - dt.timedelta(days=2)
+    cycle = ingest.latest_available_cycle(man, ingest.run_date_frame(spark, before.date())).first()
+    relabelled = msgs.withColumns({c: F.lit(cycle[c]) for c in ("cycle_date", "cycle_hour")})
+    earlier = B.decode_cycle_to(spark, man, relabelled, before, out)
+    assert earlier.select("cycle_date", "cycle_hour").distinct().count() == 1
+    assert len(glob.glob(_local(out) + "/cycle_date=*/cycle_hour=*")) == 2
+    assert B.decode_cycle_to(spark, man, msgs, when, out).count() == n
     none = B.decode_cycle_to(spark, man, msgs, dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc), run_folder(spark, "x"))
     assert none.count() == 0
 
@@ -94,6 +102,17 @@ def test_published_records_parse_back(spark):
     assert got == exp
 
 
+def test_publishing_keeps_earlier_records(spark):
+    sink = run_folder(spark, "test-publish")
+    responses = load_source(spark, data_dir(SF), "api_responses")
+    parts = [responses.filter(F.col("response_id") % 2 == i) for i in range(2)]
+    for part in parts:
+        B.publish_readings_to(part, sink)
+    want = B.publish_latest_readings(spark, data_dir(SF))
+    got = spark.read.parquet(sink)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_stream_decode_partitions_input(spark):
     src = load_source(spark, data_dir(SF), "reading_stream")
     good = ingest.decode_records(src).count()
@@ -137,3 +156,12 @@ def test_quality_report_unreadable_input(spark, tmp_dir):
     got = {(r.table_name, r.check_name): (r.failed, r.total) for r in B.quality_report(spark, tmp_dir).collect()}
     assert got[("readings", "read_failed")] == (1, None)
     assert ("forecast", "null_value") in got
+
+
+def test_quality_report_damaged_input(spark, tmp_dir):
+    for name in ("raw_readings", "raw_forecast"):  # made-up files that are not Parquet
+        with open(os.path.join(tmp_dir, f"{name}.parquet"), "wb") as f:
+            f.write(b"PAR1 damaged on purpose PAR1")
+    for report in (B.quality_report, B.quality_report_raw):
+        got = sorted(tuple(r) for r in report(spark, tmp_dir).collect())
+        assert got == [("forecast", "read_failed", 1, None), ("readings", "read_failed", 1, None)]
