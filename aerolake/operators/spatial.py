@@ -98,6 +98,23 @@ def nearest_grid_join(sites: DataFrame, cells: DataFrame, k: int = K.NEIGHBOURS_
                          AF.haversine_km("latitude", "longitude", "grid_lat", "grid_lon").alias("distance_km"))
 
 
+def site_cell_sets(readings: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Each distinct set of neighbour cells with its sites, their timed readings and the forecast times at
+    which one of its cells has a temperature row: how many timelines the time matching keeps, and how long."""
+    near = nearest_grid_join(reading_sites(readings), grid_cells(forecast))
+    sites = near.groupBy(*SITE).agg(F.sort_array(F.collect_list(F.struct(*CELL))).alias("cells"))  # 4 cells at most
+    timed = readings.groupBy(*SITE).agg(F.count("timestamp").alias("n"))
+    sets = materialize(sites.join(timed, SITE).groupBy("cells").agg(
+        F.count("*").alias("sites"), F.sum("n").alias("readings")), "cell-sets")
+    instance = ["cycle_date", "cycle_hour", "forecast_time"]
+    members = sets.select("cells", F.inline("cells"))
+    known = forecast.where("variable = 'temp_2m'").join(members.select(*CELL).distinct(), CELL, "left_semi")
+    times = (known.select(*CELL, *instance).distinct().join(members, CELL)
+             .select("cells", *instance).distinct().groupBy("cells").agg(F.count("*").alias("forecast_times")))
+    return sets.join(times, "cells", "left").select(
+        "cells", "sites", "readings", F.coalesce("forecast_times", F.lit(0)).alias("forecast_times"))
+
+
 # ---------------------------------------------------------------------------- interpolation
 def cell_weather(forecast: DataFrame, variables: list[str], neighbours: DataFrame) -> DataFrame:
     """Only the cells in ``neighbours`` are aggregated: a small part of a global grid.

@@ -234,6 +234,11 @@ def nearest_grid_cells(spark: SparkSession, source_dir: str) -> DataFrame:
                                 SP.grid_cells(refined_forecast(spark, source_dir)))
 
 
+def site_cell_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct sets of neighbour cells with the sites, readings and forecast times of each."""
+    return SP.site_cell_sets(*refined_inputs(spark, source_dir))
+
+
 def station_cycle_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """Interpolated weather per site, cycle, forecast time and variable."""
     f = materialize(refined_forecast(spark, source_dir))

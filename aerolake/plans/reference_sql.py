@@ -531,6 +531,74 @@ FROM fact
 WHERE actual_value IS NOT NULL AND forecast_value IS NOT NULL AND NOT isnan(actual_value) AND NOT isnan(forecast_value)
 GROUP BY region, parameter"""
 
+HISTORY = """
+history_rows AS (
+  SELECT location, parameter, "timestamp", value, unit, latitude, longitude, 'live' AS source
+  FROM refined_readings WHERE value <> -999
+  UNION ALL
+  SELECT 'loc_' || location_id, parameter, datetime_utc,
+         CASE WHEN parameter = 'pm25' AND units = 'ppm' THEN value * 1000 ELSE value END,
+         CASE WHEN parameter = 'pm25' AND units = 'ppm' THEN 'ug/m3' ELSE units END,
+         latitude, longitude, 'archive'
+  FROM typed_archive
+  WHERE NOT shifted AND location_id IS NOT NULL AND value IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL),
+history AS (
+  SELECT * REPLACE (CASE WHEN unit = 'µg/m³' THEN 'ug/m3' ELSE unit END AS unit) FROM history_rows
+  QUALIFY row_number() OVER (
+    PARTITION BY location, parameter, "timestamp"
+    ORDER BY source DESC, value, CASE WHEN unit = 'µg/m³' THEN 'ug/m3' ELSE unit END NULLS LAST, latitude, longitude) = 1)"""
+
+UNIFIED_HISTORY = _with(REFINED_READINGS, CLEAN_ARCHIVE_CTE, HISTORY) + "SELECT * FROM history"
+
+CHRONIC_EXPOSURE = _with(REFINED_READINGS, CLEAN_ARCHIVE_CTE, HISTORY) + """,
+safe(parameter, safe_threshold) AS (
+  VALUES ('pm25', 15.0), ('pm10', 45.0), ('o3', 100.0), ('no2', 40.0), ('so2', 20.0), ('co', 4000.0)),
+days AS (
+  SELECT location, parameter, CAST(timezone('UTC', "timestamp") AS DATE) AS day, avg(value) AS level
+  FROM history WHERE "timestamp" IS NOT NULL AND unit = 'ug/m3' AND value >= 0 AND NOT isnan(value)
+  GROUP BY 1, 2, 3),
+marked AS (SELECT d.*, round(level, 9) > safe_threshold AS above FROM days d JOIN safe USING (parameter)),
+-- days up to and with the day since the last calm or missing one, by comparing all pairs within a year
+runs AS (
+  SELECT a.location, a.parameter, a.day, count(*) AS length
+  FROM marked a JOIN marked b ON a.location IS NOT DISTINCT FROM b.location AND a.parameter = b.parameter
+       AND year(a.day) = year(b.day) AND b.day <= a.day AND a.above AND b.above
+  WHERE (SELECT count(*) FROM marked c WHERE c.location IS NOT DISTINCT FROM a.location AND c.parameter = a.parameter
+         AND c.above AND c.day BETWEEN b.day AND a.day) = a.day - b.day + 1
+  GROUP BY 1, 2, 3)
+SELECT m.location, m.parameter, CAST(year(m.day) AS INTEGER) AS year, count(*) AS days, avg(level) AS mean_level,
+       count(*) FILTER (WHERE above) AS days_above, coalesce(max(length), 0) AS longest_run
+FROM marked m LEFT JOIN runs r ON m.location IS NOT DISTINCT FROM r.location AND m.parameter = r.parameter AND m.day = r.day
+GROUP BY 1, 2, 3"""
+
+FORECAST_ERROR_BY_LEAD = _with(REFINED_READINGS) + """
+SELECT f.parameter, CAST(floor(epoch(valid_time - issued_at) / 3600) AS INTEGER) AS lead_hours, count(*) AS pairs,
+       avg(f.value - r.value) AS bias, avg(abs(f.value - r.value)) AS mean_abs_error,
+       sqrt(avg((f.value - r.value) * (f.value - r.value))) AS rmse
+FROM (SELECT * FROM concentration_forecast QUALIFY row_number() OVER (
+        PARTITION BY location, parameter, issued_at, valid_time ORDER BY forecast_id DESC) = 1) f
+JOIN refined_readings r ON f.location = r.location AND f.parameter = r.parameter
+     AND r."timestamp" >= f.valid_time AND r."timestamp" < f.valid_time + INTERVAL 1 HOUR
+WHERE issued_at <= valid_time AND isfinite(f.value) AND isfinite(r.value) AND f.value <> -999 AND r.value <> -999
+  AND r.unit IN ('ug/m3', 'µg/m³')
+GROUP BY 1, 2"""
+
+SITE_CELL_SETS = _with(REFINED_READINGS, REFINED_FORECAST, PAIRS) + """,
+site_sets AS (
+  SELECT latitude, longitude,
+         list({'grid_lat': grid_lat, 'grid_lon': grid_lon} ORDER BY grid_lat, grid_lon) AS cells
+  FROM nearest GROUP BY 1, 2),
+site_readings AS (
+  SELECT latitude, longitude, count("timestamp") AS n FROM refined_readings GROUP BY 1, 2),
+set_times AS (
+  SELECT cells, count(DISTINCT (cycle_date, cycle_hour, forecast_time)) AS n
+  FROM (SELECT DISTINCT cells, unnest(cells) AS cell FROM site_sets) s
+  JOIN refined_forecast f ON f.grid_lat = cell.grid_lat AND f.grid_lon = cell.grid_lon AND variable = 'temp_2m'
+  GROUP BY cells)
+SELECT s.cells, count(*) AS sites, CAST(sum(r.n) AS BIGINT) AS readings, coalesce(any_value(t.n), 0) AS forecast_times
+FROM site_sets s JOIN site_readings r USING (latitude, longitude) LEFT JOIN set_times t ON s.cells = t.cells
+GROUP BY s.cells"""
+
 # Queries whose result is another query's table (written and read back by their jobs).
 REFRESH_FORECAST_CYCLE = REFINE_FORECAST
 REFRESH_FACT_PARTITIONS = BUILD_FACT
@@ -567,6 +635,8 @@ _QUERIES = {
     "refine_incremental": REFINE_INCREMENTAL, "read_evolved_forecast": READ_EVOLVED_FORECAST,
     "backfill_archive": BACKFILL_ARCHIVE, "read_json_records": READ_JSON_RECORDS,
     "station_data_gaps": STATION_DATA_GAPS, "weather_correlation": WEATHER_CORRELATION,
+    "unified_history": UNIFIED_HISTORY, "chronic_exposure": CHRONIC_EXPOSURE,
+    "forecast_error_by_lead": FORECAST_ERROR_BY_LEAD, "site_cell_sets": SITE_CELL_SETS,
 }
 
 

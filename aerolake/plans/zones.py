@@ -6,6 +6,7 @@ Every job writes below a caller-supplied root::
     <root>/refined/weather_forecast            refined forecast (cycle_date, cycle_hour)
     <root>/curated/fact_air_quality_weather    fact (event_date, region)
     <root>/curated/dim_station | dim_date | dim_pollutant
+    <root>/curated/reading_history             archive and live readings (year, month)
     <root>/errors/stream                       undecodable stream records
 """
 
@@ -26,6 +27,7 @@ FACT = "curated/fact_air_quality_weather"
 DIM_STATION = "curated/dim_station"
 DIM_DATE = "curated/dim_date"
 DIM_POLLUTANT = "curated/dim_pollutant"
+HISTORY = "curated/reading_history"
 ERRORS = "errors/stream"
 ALERTS = "curated/hazard_alerts"
 ARCHIVE = "raw/reading_archive"

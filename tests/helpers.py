@@ -10,7 +10,7 @@ import os
 import duckdb
 
 SOURCE_TABLES = ["raw_readings", "raw_forecast", "reading_stream", "api_responses", "grid_messages",
-                 "cycle_manifest", "archive_csv", "metric_points", "alarm_rules"]
+                 "cycle_manifest", "archive_csv", "metric_points", "alarm_rules", "concentration_forecast"]
 
 
 def data_dir(sf: str) -> str:
@@ -38,7 +38,9 @@ def _norm(v):
         return float(v)
     if hasattr(v, "item") and not isinstance(v, (bytes, str)):
         return v.item()
-    if isinstance(v, list):
+    if isinstance(v, dict):  # a struct
+        v = tuple(v.values())
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
