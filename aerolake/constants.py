@@ -77,3 +77,5 @@ CYCLE_LOOKBACK_DAYS = 3
 # Calendar used when no reading has a timestamp.
 CALENDAR_FALLBACK_START = "2020-01-01"
 
+# Where the wind comes from, clockwise from north in steps of 45 degrees.
+WIND_SECTORS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]

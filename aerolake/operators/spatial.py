@@ -354,6 +354,25 @@ def station_wind(readings: DataFrame, forecast: DataFrame) -> DataFrame:
                     AF.wind_direction(u, v).alias("wind_dir_deg"))
 
 
+def levels_by_wind(readings: DataFrame, forecast: DataFrame, pollutants: DataFrame) -> DataFrame:
+    """Readings, mean level and share above the safe threshold per station, pollutant and wind direction.
+
+    The eight sectors are centred on their bearings and include their lower bound. Calm air has no
+    direction and is left out, as are readings that are negative, NaN or not in micrograms. A
+    pollutant without a threshold has a null share."""
+    m = weather_at_readings(readings, forecast, ["wind_u_10m", "wind_v_10m"], K.PRIMARY_VARIABLE)
+    u, v = F.col("forecast_wind_u_10m"), F.col("forecast_wind_v_10m")
+    sector = F.floor((AF.wind_direction(u, v) + 22.5) / 45).cast("int") % 8
+    speed = AF.wind_speed(u, v)
+    valid = F.col("unit").isin("ug/m3", "µg/m³") & (F.col("value") >= 0) & ~F.isnan("value") & (speed > 0) & ~F.isnan(speed)
+    safe = pollutants.select(F.col("pollutant_code").alias("parameter"), "safe_threshold")
+    names = F.array(*[F.lit(n) for n in K.WIND_SECTORS])
+    return (m.where(valid).join(safe, "parameter", "left")
+            .groupBy("station_id", "parameter", F.get(names, sector).alias("wind_from"))
+            .agg(F.count("*").alias("readings"), F.avg("value").alias("mean_value"),
+                 F.avg((F.col("value") > F.col("safe_threshold")).cast("double")).alias("share_above")))
+
+
 # ---------------------------------------------------------------------------- legacy behaviour
 def pivot_weather(forecast: DataFrame, variables: list[str] = K.WEATHER_VARIABLES) -> DataFrame:
     """Wide forecast: one row per cell, forecast time and cycle, one column per listed variable

@@ -211,6 +211,11 @@ def station_wind(spark: SparkSession, source_dir: str) -> DataFrame:
     return SP.station_wind(*refined_inputs(spark, source_dir))
 
 
+def levels_by_wind(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pollution rose: each station's pollutant levels by the direction the wind comes from."""
+    return SP.levels_by_wind(*refined_inputs(spark, source_dir), DM.dim_pollutant(spark))
+
+
 def match_forecast_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each timed reading with its nearest forecast instance and the gap in hours."""
     return SP.match_forecast_time(*refined_inputs(spark, source_dir))

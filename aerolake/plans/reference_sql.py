@@ -237,6 +237,25 @@ SELECT station_id, parameter, reading_timestamp, forecast_wind_u_10m AS wind_u,
             ELSE (degrees(atan2(-forecast_wind_u_10m, -forecast_wind_v_10m)) + 360) % 360 END AS wind_dir_deg
 FROM fact"""
 
+LEVELS_BY_WIND = _with(REFINED_READINGS, REFINED_FORECAST, PAIRS, INSTANCES, _fact(all_variables=True).replace(
+    "r.station_id,", "r.station_id, r.unit,", 1)) + """,
+wind AS (
+  SELECT *, (degrees(atan2(-forecast_wind_u_10m, -forecast_wind_v_10m)) + 360) % 360 AS deg
+  FROM fact
+  WHERE unit IN ('ug/m3', 'µg/m³') AND actual_value >= 0 AND NOT isnan(actual_value)
+    AND (forecast_wind_u_10m <> 0 OR forecast_wind_v_10m <> 0)
+    AND NOT isnan(forecast_wind_u_10m) AND NOT isnan(forecast_wind_v_10m)),
+safe(parameter, safe_threshold) AS (
+  VALUES ('pm25', 15.0), ('pm10', 45.0), ('o3', 100.0), ('no2', 40.0), ('so2', 20.0), ('co', 4000.0))
+SELECT station_id, parameter,
+       CASE WHEN deg < 22.5 OR deg >= 337.5 THEN 'N' WHEN deg < 67.5 THEN 'NE' WHEN deg < 112.5 THEN 'E'
+            WHEN deg < 157.5 THEN 'SE' WHEN deg < 202.5 THEN 'S' WHEN deg < 247.5 THEN 'SW'
+            WHEN deg < 292.5 THEN 'W' ELSE 'NW' END AS wind_from,
+       count(*) AS readings, avg(actual_value) AS mean_value,
+       avg(CAST(actual_value > safe_threshold AS INTEGER)) AS share_above
+FROM wind LEFT JOIN safe USING (parameter)
+GROUP BY 1, 2, 3"""
+
 PIVOT_WEATHER = _with(REFINED_FORECAST) + """
 SELECT grid_lat, grid_lon, forecast_time, cycle_date, cycle_hour,
        """ + ",\n       ".join(f"min(value) FILTER (WHERE variable = '{v}') AS {v}" for v in VARIABLES) + """
@@ -637,6 +656,7 @@ _QUERIES = {
     "station_data_gaps": STATION_DATA_GAPS, "weather_correlation": WEATHER_CORRELATION,
     "unified_history": UNIFIED_HISTORY, "chronic_exposure": CHRONIC_EXPOSURE,
     "forecast_error_by_lead": FORECAST_ERROR_BY_LEAD, "site_cell_sets": SITE_CELL_SETS,
+    "levels_by_wind": LEVELS_BY_WIND,
 }
 
 
