@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolake.llm.tokens import default_vocabulary, encoding
+from aerolake.llm.tokens import default_vocabulary, encoder
 
 PACKED_AT_ONCE = 400_000  # pieces one task holds in memory; the next ones start new sequences
 
@@ -104,7 +104,7 @@ def token_pieces(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
         schema.add("ids", T.ArrayType(T.IntegerType()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(path).encode_ordinary
+        encode = encoder(path)
         for batch in batches:
             rows, of, out = [], [], []
             for at, text in enumerate(batch.column(1)):

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolake.llm.tokens import default_vocabulary, encoding
+from aerolake.llm.tokens import default_vocabulary, encoder
 from aerolake.session import materialize
 
 BLOCK = 512  # lengths summed together first, so that no window holds more lengths than this
@@ -24,7 +24,7 @@ def length_histogram(docs: DataFrame, *, text_col: str = "text",
 
     @F.pandas_udf("long")
     def tokens(texts: pd.Series) -> pd.Series:
-        encode = encoding(path).encode_ordinary
+        encode = encoder(path)
         return pd.Series([len(encode(t)) if t else 0 for t in texts], dtype="int64")
 
     return (docs.select(tokens(F.col(text_col)).alias("length"))

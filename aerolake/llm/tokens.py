@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, partial
 
 import tiktoken
 
 #: Splits a text into the pieces that the vocabulary's merges stay within.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
+#: Recognised wherever a text has it. Its id follows the vocabulary's own.
+END_MARK = "<|endoftext|>"
+
 
 def default_vocabulary() -> str:
     """The byte-level vocabulary of 50,256 ids in the folder that TOKENIZER_DIR names."""
@@ -18,9 +22,10 @@ def default_vocabulary() -> str:
 
 
 @lru_cache(maxsize=2)
-def encoding(path: str) -> tiktoken.Encoding:
-    """The vocabulary in ``path``: a line for each token, base64 bytes and rank. Strings that look
-    like special tokens are ordinary text."""
+def encoder(path: str) -> Callable[[str], list[int]]:
+    """Gives the ids of a text by the vocabulary in ``path``: a line for each token, base64 bytes and
+    rank. An ``END_MARK`` that a text quotes is one id."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_MARK: len(ranks)})
+    return partial(encoding.encode, allowed_special="all")
