@@ -50,14 +50,16 @@ def divide_budget(leaves: DataFrame, levels: list[str], budget: Column) -> DataF
 
 def mix_sources(docs: DataFrame, *, levels: dict[str, Column], id_col: str = "doc_id",
                 tokens: Column | None = None, weights: DataFrame | None = None, damping: float = 0.5,
-                fraction: float = 1.0, most_epochs: int = 4, seed: int = 0) -> DataFrame:
+                fraction: float = 1.0, most_epochs: int = 4, most_share: float | None = None,
+                seed: int = 0) -> DataFrame:
     """The rows of ``docs`` to train on, with ``epoch`` (from 0), the pass a row is taken in.
 
     ``levels`` names the tree's levels from the top and says how to tell them from a row; null is a
     value of its own. The budget is ``fraction`` of all tokens. ``weights`` has the levels' columns and
     ``weight`` for each leaf; leaves it lacks, or with no positive weight, contribute nothing. Without
     it a leaf weighs its tokens to the power ``damping``. No document is taken more than
-    ``most_epochs`` times. A leaf stays below its share by less than one document. Rows equal in id
+    ``most_epochs`` times, and no leaf contributes more than ``most_share`` times its weight's share of the
+    budget, if that is given. A leaf stays below its share by less than one document. Rows equal in id
     are taken together. Columns of ``docs`` are kept as they are; an ``epoch`` of their own is
     replaced."""
     names = [f"mix_{n}" for n in levels]
@@ -72,9 +74,12 @@ def mix_sources(docs: DataFrame, *, levels: dict[str, Column], id_col: str = "do
         own = weights.select(*[F.coalesce(F.col(n).cast("string"), F.lit("\0")).alias(k)
                                for n, k in zip(levels, names)], "weight")
         leaves = leaves.join(own, names, "left").withColumn("weight", F.coalesce("weight", F.lit(0.0)))
-    total_tokens = leaves.agg(total.alias("t"))
-    usable = leaves.where("weight > 0").withColumn("supply", F.col("tokens") * most_epochs)
-    usable = usable.join(F.broadcast(total_tokens))  # one row
+    totals = leaves.agg(total.alias("t"), F.sum(F.greatest("weight", F.lit(0.0))).alias("all_weight"))
+    usable = leaves.where("weight > 0").join(F.broadcast(totals))  # one row
+    supply = (F.col("tokens") * most_epochs).cast("double")
+    if most_share is not None:
+        supply = F.least(supply, most_share * F.col("t") * F.col("weight") / F.col("all_weight"))
+    usable = usable.withColumn("supply", supply)
     shares = (divide_budget(usable, names, F.least(F.max("t"), F.sum("supply")))
               .withColumn("passes", F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int"))
               .withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("passes") * F.col("tokens")))
@@ -97,6 +102,7 @@ def mix_sources(docs: DataFrame, *, levels: dict[str, Column], id_col: str = "do
     columns = [c for c in docs.columns if c != "epoch"]
     taken = F.col("passes") + F.when(F.xxhash64(F.lit(seed), F.col("passes"), F.col(id_col))
                                      < F.col("end"), 1).otherwise(0)
+    taken = F.least(taken, F.lit(most_epochs))  # rows without tokens fit after the last pass, too
     return (docs.select(*columns, *keys).join(plan, names).withColumn("mix_taken", taken)
             .where("mix_taken > 0")
             .select(*columns, F.explode(F.sequence(F.lit(0), F.col("mix_taken") - 1)).alias("epoch")))
