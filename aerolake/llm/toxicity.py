@@ -26,7 +26,8 @@ SEGMENT = 5            # characters of a segment, the blank before a word includ
 WINDOW_BYTES = 48      # windows end at the first word boundary after so many bytes
 LONGEST_WINDOW = 512   # text without blanks is cut here
 GAP = "  "             # two blanks before each word: a match of six bytes starts at a word's start
-PADDING = b"." * 48    # keeps zstandard from storing a short window uncompressed
+CHANCE = 0.05          # how likely any segment is to be taken for distinctive by chance
+PADDING = GAP.encode() + b"." * 48  # ends the last word, and keeps zstandard from storing a short window uncompressed
 
 
 class ToxicityModel(NamedTuple):
@@ -38,21 +39,27 @@ class ToxicityModel(NamedTuple):
 
 
 def _words_by_context(texts: Iterable[str]) -> Counter:
-    """How many distinct words come before each word. Copies of a document count once this way."""
+    """How many distinct words come before each word. Copies of a document count once this way.
+    Words are given with the blank before them, and those shorter than a segment with the one after."""
     pairs: set[tuple[str, str]] = set()
     for text in texts:
         words = text.lower().split()
         pairs.update(zip(["", *words], words))
-    return Counter(f" {word}" for _, word in pairs)
+    return Counter(f" {word}" if len(word) + 1 >= SEGMENT else f" {word} " for _, word in pairs)
 
 
 def _segments(word: str) -> set[str]:
-    return {word[i:i + SEGMENT] for i in range(len(word) - SEGMENT + 1)}
+    return {word[i:i + SEGMENT] for i in range(max(1, len(word) - SEGMENT + 1))}
 
 
-def _distinctive_segments(toxic: Counter, ordinary: Counter, least: float) -> list[str]:
+def _beyond_chance(n: float, expected: float) -> float:
+    """Minus the logarithm of the odds that ``n`` or more occur by chance where ``expected`` do (Chernoff)."""
+    return n * math.log(n / expected) - n + expected if n > expected else 0.0
+
+
+def _distinctive_segments(toxic: Counter, ordinary: Counter) -> list[str]:
     """Segments at least e**2 times as frequent in toxic text, most frequent first. Each explains
-    words that no earlier one explains; those with fewer than ``least`` contexts are left out."""
+    words that no earlier one explains, more of them than chance is likely to give any segment."""
     rate: list[Counter] = []
     for words in (toxic, ordinary):
         found: Counter = Counter()
@@ -60,9 +67,11 @@ def _distinctive_segments(toxic: Counter, ordinary: Counter, least: float) -> li
             for s in _segments(word):
                 found[s] += n
         rate.append(found)
-    n_toxic, n_ordinary = max(1, toxic.total()), max(1, ordinary.total())
-    good = {s for s, n in rate[0].items()
-            if n >= least and math.log((n + .5) / n_toxic * n_ordinary / (rate[1][s] + .5)) > 2}
+    scale = max(1, toxic.total()) / max(1, ordinary.total())
+    least = math.log(max(1, len(rate[0])) / CHANCE)
+    usual = {s: (rate[1][s] + .5) * scale for s, n in rate[0].items()
+             if math.log((n + .5) / (rate[1][s] + .5) / scale) > 2}
+    good = {s for s, expected in usual.items() if _beyond_chance(rate[0][s], expected) > least}
     left = {w: n for w, n in toxic.items() if _segments(w) & good}
     chosen = []
     while left:
@@ -70,9 +79,10 @@ def _distinctive_segments(toxic: Counter, ordinary: Counter, least: float) -> li
         for word, n in left.items():
             for s in _segments(word) & good:
                 support[s] += n
-        most = max(support.values())
-        if most < least:
+        support = Counter({s: n for s, n in support.items() if _beyond_chance(n, usual[s]) > least})
+        if not support:
             break
+        most = max(support.values())
         # of equally frequent segments, one that starts a word
         best = min((s for s, n in support.items() if n >= .9 * most),
                    key=lambda s: (not s.startswith(" "), -support[s], s))
@@ -141,8 +151,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     text = {y: [r["t"] for r in rows if r["y"] == y] for y in (0, 1)}
     learn = {y: [t for i, t in enumerate(text[y]) if i % 3] for y in (0, 1)}
     bad, plain = (_words_by_context(learn[y]) for y in (1, 0))
-    segments = _distinctive_segments(bad, plain, max(4, .012 * len(learn[1])))
-    common = "".join(w.replace(" ", GAP) for w, _ in sorted(
+    segments = _distinctive_segments(bad, plain)
+    common = "".join(w.rstrip().replace(" ", GAP) for w, _ in sorted(
         plain.items(), key=lambda p: (-p[1], p[0]))[19::-1])
     ordinary = (common or GAP).encode("utf-8", "replace").ljust(8, b" ")
     toxic = "".join("\n" + s.replace(" ", GAP) for s in segments[::-1]).encode() + b"\n" + ordinary
