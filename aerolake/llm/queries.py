@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import (exact_dedup, line_dedup, mixing, neighbours, packing, personal_data, secrets,
-                          simhash, token_counts, toxicity)
+from aerolake.llm import (exact_dedup, line_dedup, mixing, neighbours, packing, personal_data, phrases,
+                          secrets, simhash, token_counts, toxicity)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -92,3 +92,8 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents of a training run as long as the corpus in which small sources weigh more."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang", "source")
     return mixing.mix_sources(docs, levels=mix_levels()).drop("text")
+
+
+def language_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep company most."""
+    return phrases.collocations(_table(spark, source_dir, "documents").select("lang", "text"))
