@@ -23,6 +23,7 @@ from aerolake.session import materialize
 UNKNOWN_LANGUAGE = "und"
 TEXT_AT_ONCE = 4 << 20       # bytes of text a task has in words at one time
 TRIE_PHRASES = 1_000_000     # a trie holds up to so many; more phrases take more tries, each read by all tasks
+LANGUAGE_PARTS = 64          # a language's phrases are ranked in so many parts first
 MOST_BITS = 30               # a set of hashes takes 128 MB at most
 BREAK = b"\n"                # stands between pieces, which no phrase crosses
 _SPLIT = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
@@ -323,8 +324,11 @@ def collocations(docs: DataFrame, *, longest: int = 3, least: int = 10, inside:
     kept = (scored.join(held, ["lang", "phrase"], "left")
             .where(F.col("longer").isNull() | (100 * F.col("longer") < inside * F.col("a")))
             .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
-    rank = F.expr("row_number() over (partition by lang order by score desc, a desc, phrase)")
-    ranked = kept.withColumn("rank", rank)
+    order = "order by score desc, a desc, phrase"
+    if top is not None:  # no part of a language can give more rows than the language
+        part = F.expr(f"row_number() over (partition by lang, pmod(xxhash64(phrase), {LANGUAGE_PARTS}) {order})")
+        kept = kept.withColumn("place", part).where(F.col("place") <= top)
+    ranked = kept.withColumn("rank", F.expr(f"row_number() over (partition by lang {order})"))
     if top is not None:
         ranked = ranked.where(F.col("rank") <= top)
     return ranked.join(F.broadcast(totals), "lang").select(  # one row for each language

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import (exact_dedup, line_dedup, mixing, neighbours, packing, personal_data, phrases,
-                          secrets, simhash, token_counts, toxicity)
+from aerolake.llm import (alignment, exact_dedup, line_dedup, mixing, neighbours, packing, personal_data,
+                          phrases, secrets, simhash, token_counts, toxicity)
+from aerolake.session import materialize
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -97,3 +98,12 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words keep company most."""
     return phrases.collocations(_table(spark, source_dir, "documents").select("lang", "text"))
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how usual those matches are."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    groups = materialize(alignment.token_groups(docs).withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    return alignment.score_links(groups, alignment.link_counts(groups)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -22,10 +22,13 @@ def default_vocabulary() -> str:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Callable[[str], list[int]]:
-    """Gives the ids of a text by the vocabulary in ``path``: a line for each token, base64 bytes and
-    rank. An ``END_MARK`` that a text quotes is one id."""
+def encoding(path: str) -> tiktoken.Encoding:
+    """The vocabulary in ``path``: a line for each token, base64 bytes and rank."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_MARK: len(ranks)})
-    return partial(encoding.encode, allowed_special="all")
+    return tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_MARK: len(ranks)})
+
+
+def encoder(path: str) -> Callable[[str], list[int]]:
+    """Gives the ids of a text by the vocabulary in ``path``. An ``END_MARK`` that a text quotes is one id."""
+    return partial(encoding(path).encode, allowed_special="all")
