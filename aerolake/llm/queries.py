@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import (alignment, exact_dedup, line_dedup, mixing, neighbours, packing, personal_data,
-                          phrases, secrets, simhash, token_counts, toxicity)
+from aerolake.llm import (alignment, exact_dedup, hyperminhash, line_dedup, mixing, neighbours, packing,
+                          personal_data, phrases, secrets, simhash, token_counts, toxicity)
 from aerolake.session import materialize
 
 
@@ -107,3 +107,8 @@ def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
     groups = materialize(alignment.token_groups(docs).withColumn("groups_sha256", digest).drop("groups"), "aligned")
     return alignment.score_links(groups, alignment.link_counts(groups)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its component of documents that have most word pairs in common."""
+    return hyperminhash.near_duplicates(_table(spark, source_dir, "documents").select("doc_id", "text"))
