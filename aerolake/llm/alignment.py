@@ -24,11 +24,10 @@ from pyspark.sql import types as T
 from aerolake.llm.tokens import default_vocabulary, encoding
 from aerolake.session import materialize
 
-WINDOWS = 200_000          # alignments that a process remembers
-WINDOW_BYTES = 256         # ids of longer windows hardly repeat and are not remembered
-OUTPUT_AT_ONCE = 8 << 20   # characters of groups that a task holds
+REMEMBERED = 12 << 20        # bytes of ids in the windows that a process remembers, then it starts afresh
+OUTPUT_AT_ONCE = 8 << 20     # characters of groups that a task holds
 BROADCAST_PAIRS = 2_000_000  # up to so many counts are sent to every task, more are shuffled
-B_BITS = 32                # a pair of ids is one number, with the id of B in the lower bits
+B_BITS = 32                  # a pair of ids is one number, with the id of B in the lower bits
 
 
 def default_pieces() -> str:
@@ -37,48 +36,79 @@ def default_pieces() -> str:
 
 
 class _Vocabularies:
-    """Both vocabularies with the bytes of their tokens, loaded once in each process."""
+    """Both vocabularies, loaded once in each process, and the alignments of windows met so far. Ids of B
+    follow those of A here, so that a window's ids are one key."""
 
     def __init__(self, a: str, b: str):
         self.a, self.b = encoding(a), sentencepiece.SentencePieceProcessor(model_file=b)
-        self.a_bytes = [self.a.decode_single_token_bytes(i) for i in range(self.a.n_vocab)]
+        self.first_b = self.a.n_vocab
+        a_bytes = [self.a.decode_single_token_bytes(i) for i in range(self.first_b)]
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i in range(self.b.get_piece_size()) for piece in [self.b.id_to_piece(i)]]
-        self.sizes = [np.fromiter(map(len, t), np.int64) for t in (self.a_bytes, self.b_bytes)]
-        self.blank = [np.fromiter((x.startswith(b" ") for x in t), bool) for t in (self.a_bytes, self.b_bytes)]
-        self.remembered = lru_cache(WINDOWS)(self.align)
-
-    def align(self, a: bytes, b: bytes) -> tuple[str, bytes]:
-        """The groups of a window as text, and its links as packed pairs."""
-        a_ids, b_ids = np.frombuffer(a, np.int32).tolist(), np.frombuffer(b, np.int32).tolist()
-        a_end = b_end = i = j = a_from = b_from = 0
-        groups, pairs = [], []
-        while i < len(a_ids):
-            pairs.append(a_ids[i] << B_BITS | b_ids[j])
-            next_a, next_b = a_end + len(self.a_bytes[a_ids[i]]), b_end + len(self.b_bytes[b_ids[j]])
-            if next_a <= next_b:
-                a_end, i = next_a, i + 1
-            if next_b <= next_a:
-                b_end, j = next_b, j + 1
-            if next_a == next_b:
-                groups.append(",".join(map(str, a_ids[a_from:i])) + "|" + ",".join(map(str, b_ids[b_from:j])))
-                a_from, b_from = i, j
-        return ";".join(groups), np.array(pairs, np.int64).tobytes()
-
-    def windows(self, text: str) -> tuple[int, int, list[tuple[str, bytes]]]:
-        """The numbers of tokens and the aligned windows of a text; none where a token changes it."""
+        self.sizes = np.fromiter(map(len, a_bytes + self.b_bytes), np.int64)
+        self.blank = np.array([x.startswith(b" ") for x in a_bytes + self.b_bytes])
+        # ids as text after the sign that separates them: a comma, or the one that opens their side of a group
+        numbers = [*map(str, range(self.first_b)), *map(str, range(len(self.b_bytes)))]
+        self.names = ["," + n for n in numbers] + [";|"[i >= self.first_b] + n for i, n in enumerate(numbers)]
+        self.name_sizes = np.fromiter(map(len, self.names), np.int64)
+        self.forget()
+
+    def forget(self) -> None:
+        self.groups: dict[bytes, str] = {}
+        self.links: dict[bytes, bytes] = {}
+        self.held = 0
+
+    def align(self, windows: list[bytes]) -> None:
+        """Remember the groups of each window as text, and its links as packed pairs.
+
+        The windows are aligned end to end: each starts and ends at the same byte for both vocabularies."""
+        ids = np.frombuffer(b"".join(windows), np.int32)
+        number = np.fromiter(map(len, windows), np.int64, len(windows)) // 4
+        window = np.repeat(np.arange(len(windows)), number)
+        of_a = ids < self.first_b
+        a, b = ids[of_a], ids[~of_a]
+        a_end, b_end = np.cumsum(self.sizes[a]), np.cumsum(self.sizes[b])
+        ends = np.union1d(a_end, b_end)  # up to each of them lie the bytes that one link shares
+        at_a, at_b = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
+        links = (a[at_a].astype(np.int64) << B_BITS | (b[at_b] - self.first_b)).tobytes()
+        link_ends = 8 * np.cumsum(np.bincount(window[of_a][at_a], minlength=len(windows)))
+
+        group_end = ends[(a_end[at_a] == ends) & (b_end[at_b] == ends)]
+        a_group, b_group = np.searchsorted(group_end, a_end), np.searchsorted(group_end, b_end)
+        order = np.empty(len(ids), np.int64)
+        for own, group, before in ((a, a_group, np.searchsorted(b_group, a_group)),
+                                   (b, b_group, np.searchsorted(a_group, b_group, side="right"))):
+            opens = np.diff(group, prepend=-1) > 0
+            order[np.arange(len(own)) + before] = own + opens * len(self.sizes)
+        text = "".join(map(self.names.__getitem__, order.tolist()))
+        text_ends = np.cumsum(self.name_sizes[order])[np.cumsum(number) - 1]
+        for key, (i, j), (k, n) in zip(windows, pairwise([0, *text_ends.tolist()]), pairwise([0, *link_ends.tolist()])):
+            self.groups[key], self.links[key] = text[i + 1:j], links[k:n]
+        self.held += 4 * len(ids)
+
+    def aligned(self, text: str) -> tuple[int, int, str, np.ndarray]:
+        """The numbers of tokens, the groups and the links of a text; none where its tokens change it."""
         whole = b" " + text.encode()
-        ids = self.a.encode_ordinary(" " + text), self.b.encode(text)
-        for own, known in zip(ids, (self.a_bytes, self.b_bytes)):
-            if not text or b"".join([known[i] for i in own]) != whole:
-                return 0, 0, []
-        ids = [np.array(own, np.int32) for own in ids]
-        starts = [np.cumsum(size[own]) - size[own] for size, own in zip(self.sizes, ids)]
-        shared = np.intersect1d(*[s[blank[own]] for s, blank, own in zip(starts, self.blank, ids)], assume_unique=True)
-        cuts = [np.r_[0, np.searchsorted(s, shared[shared > 0]), len(s)] * 4 for s in starts]
-        a, b = ([packed[i:j] for i, j in pairwise(cut.tolist())] for cut, packed in zip(cuts, (i.tobytes() for i in ids)))
-        return len(ids[0]), len(ids[1]), [
-            self.remembered(x, y) if len(x) <= WINDOW_BYTES else self.align(x, y) for x, y in zip(a, b)]
+        a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
+        if not text or b"".join(map(self.b_bytes.__getitem__, b)) != whole or self.a.decode_bytes(a) != whole:
+            return 0, 0, "", np.empty(0, np.int64)
+        both = np.array(a, np.int32), np.array(b, np.int32) + np.int32(self.first_b)
+        ends = [np.cumsum(self.sizes[ids]) for ids in both]
+        marked = [(end - self.sizes[ids])[self.blank[ids]] for ids, end in zip(both, ends)]
+        shared = np.intersect1d(*marked, assume_unique=True)
+        shared = shared[shared > 0]
+        cuts = [np.concatenate([[0], np.searchsorted(end, shared) + 1, [len(end)]]) for end in ends]
+        # the ids in order of their windows, in each those of A first
+        order = np.empty(len(a) + len(b), np.int32)
+        order[np.arange(len(a)) + np.repeat(cuts[1][:-1], np.diff(cuts[0]))] = both[0]
+        order[np.arange(len(b)) + np.repeat(cuts[0][1:], np.diff(cuts[1]))] = both[1]
+        packed = order.tobytes()
+        windows = [packed[i:j] for i, j in pairwise((4 * (cuts[0] + cuts[1])).tolist())]
+        if self.held > REMEMBERED:
+            self.forget()
+        self.align([*set(windows).difference(self.groups)])
+        links = np.frombuffer(b"".join(map(self.links.__getitem__, windows)), np.int64)
+        return len(a), len(b), ";".join(map(self.groups.__getitem__, windows)), links
 
 
 @lru_cache(1)
@@ -117,9 +147,7 @@ def token_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             done, held, out = 0, 0, ([], [], [], [])
             for at, text in enumerate(batch.column(1), 1):
-                n_a, n_b, windows = both.windows(text.as_py() or "")
-                groups = ";".join([w[0] for w in windows])
-                links = np.frombuffer(b"".join([w[1] for w in windows]), np.int64)
+                n_a, n_b, groups, links = both.aligned(text.as_py() or "")
                 numbers = n_a, n_b, groups.count(";") + 1 if groups else 0, len(links)
                 for column, value in zip(out, (numbers, groups, *np.unique(links, return_counts=True))):
                     column.append(value)
