@@ -95,7 +95,8 @@ def _finish_readings(df: DataFrame, ts: str, extra: tuple[str, ...] = ()) -> Dat
         "latitude", "longitude", "country", "city", "source_name", *extra)
 
 
-def refine_readings(raw: DataFrame, compat: bool = False, keep_text: bool = False) -> DataFrame:
+def refine_readings(raw: DataFrame, compat: bool = False, keep_text: bool = False,
+                    keep_arrival: bool = False) -> DataFrame:
     """Raw reading records to the refined readings table.
 
     Default: type, convert pm25 ppm values, drop rows without value or coordinates, then keep one
@@ -103,7 +104,7 @@ def refine_readings(raw: DataFrame, compat: bool = False, keep_text: bool = Fals
     are one reading. ``compat`` keeps the legacy order instead: deduplicate on the raw time
     text first, then type, convert and drop; a dropped survivor then removes its key. With
     ``keep_text`` the compat output also carries the raw time text as ``_ts_text``, which together
-    with location and parameter identifies a row."""
+    with location and parameter identifies a row. ``keep_arrival`` adds the arrival time of each reading."""
     base = raw.select(*[c for c in S.RAW_READINGS.fieldNames() if c in raw.columns])
     if compat:
         first = dedupe_readings(base, keys=["location", "parameter", "timestamp"])
@@ -116,7 +117,7 @@ def refine_readings(raw: DataFrame, compat: bool = False, keep_text: bool = Fals
     kept = typed
     kept = kept.drop("timestamp").withColumnRenamed("_ts", "timestamp")
     first = dedupe_readings(kept, keys=["location", "parameter", "timestamp"])
-    return _finish_readings(first, "timestamp")
+    return _finish_readings(first, "timestamp", ("arrival_time",) if keep_arrival else ())
 
 
 def refine_forecast(raw: DataFrame, compat: bool = False) -> DataFrame:

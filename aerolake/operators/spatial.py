@@ -30,6 +30,7 @@ from aerolake.session import materialize
 SITE = ["latitude", "longitude"]
 CELL = ["grid_lat", "grid_lon"]
 CYCLE = ["cycle_date", "cycle_hour"]
+MOST_DEGREES = 1e6
 
 
 # ---------------------------------------------------------------------------- sites and cells
@@ -57,12 +58,19 @@ def _lon_bucket(lon: Column, width: float, n: int | None) -> Column:
     return F.pmod(F.floor((lon + 180.0) / width), F.lit(n))
 
 
+def _on_map(places: DataFrame, lat: str, lon: str) -> DataFrame:
+    """Without places whose coordinates are NaN, infinite or too large to have a bucket."""
+    return places.where((F.abs(lat) <= MOST_DEGREES) & (F.abs(lon) <= MOST_DEGREES))
+
+
 def radius_join(sites: DataFrame, cells: DataFrame, radius_deg: float = K.SEARCH_RADIUS_DEG,
                 wrap: bool = False) -> DataFrame:
     """All (site, cell) pairs with planar distance ``<= radius_deg`` (inclusive).
 
-    ``wrap`` measures the longitude difference the short way round the 180 degree line."""
+    ``wrap`` measures the longitude difference the short way round the 180 degree line. Coordinates that
+    are NaN, infinite or beyond any map match nothing."""
     lon_w, n = _lon_buckets(radius_deg, wrap)
+    sites, cells = _on_map(sites, *SITE), _on_map(cells, *CELL)
     if wrap:  # longitudes lie in (-180, 180]; -180 would count the cells at 180 twice
         cells = cells.filter(F.col("grid_lon") > -180.0)
     c = cells.select(*CELL, F.floor(F.col("grid_lat") / radius_deg).alias("_bla"),

@@ -14,16 +14,17 @@ from aerolake import schemas as S
 
 
 # ---------------------------------------------------------------------------- API responses
-def flatten_api_results(responses: DataFrame) -> DataFrame:
+def flatten_api_results(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One reading record per element of ``results`` in each successful response.
 
     Responses with a non-200 status or a body that is not JSON with a results array give no
-    rows and never stop the others. ``position`` is the element's 0-based index."""
+    rows and never stop the others. ``position`` is the element's 0-based index. ``keep`` names
+    columns of the responses to add."""
     parsed = (responses.filter(F.col("status") == 200)
-              .select("response_id", "parameter_id",
+              .select("response_id", "parameter_id", *keep,
                       F.from_json("body", S.API_BODY, {"mode": "PERMISSIVE"}).alias("b"))
               .filter(F.col("b.results").isNotNull()))
-    items = parsed.select("response_id", "parameter_id",
+    items = parsed.select("response_id", "parameter_id", *keep,
                           F.posexplode("b.results").alias("position", "r"))
     loc = F.col("r.locationsId")
     return items.select(
@@ -38,7 +39,7 @@ def flatten_api_results(responses: DataFrame) -> DataFrame:
         F.col("r.coordinates.longitude").alias("longitude"),
         F.lit("").alias("country"),
         F.lit("").alias("city"),
-        F.lit("openaq").alias("source_name"),
+        F.lit("openaq").alias("source_name"), *keep,
     )
 
 

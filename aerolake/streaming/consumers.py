@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aerolake import schemas as S
 from aerolake.operators import alerts as AL
@@ -30,7 +30,8 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType, max_files_
             .option("latestFirst", "false").parquet(path))
 
 
-def _start(writer, available_now: bool, interval: str) -> StreamingQuery:
+def start(writer: DataStreamWriter, available_now: bool, interval: str) -> StreamingQuery:
+    """Start a stream that takes what has landed and stops, or one that looks for more at every interval."""
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
@@ -60,14 +61,14 @@ def alerts_query(records: DataFrame, alerts_path: str, checkpoint: str, availabl
     if publish is None:
         w = alerts.writeStream.format("parquet").option("path", alerts_path).option("checkpointLocation", checkpoint) \
             .outputMode("append")
-        return _start(w, available_now, interval)
+        return start(w, available_now, interval)
 
     def both(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
         publish(df, batch_id)
 
     w = alerts.writeStream.foreachBatch(both).option("checkpointLocation", checkpoint)
-    return _start(w, available_now, interval)
+    return start(w, available_now, interval)
 
 
 def errors_query(records: DataFrame, errors_path: str, checkpoint: str, available_now: bool = True,
@@ -75,16 +76,19 @@ def errors_query(records: DataFrame, errors_path: str, checkpoint: str, availabl
     """Append stream records whose payload cannot be decoded to the errors area."""
     bad = ingest.split_bad_records(records).select("sequence_number", "partition_key", "data", "arrival_time")
     w = bad.writeStream.format("parquet").option("path", errors_path).option("checkpointLocation", checkpoint)
-    return _start(w, available_now, interval)
+    return start(w, available_now, interval)
 
 
 def archive_query(records: DataFrame, archive_path: str, checkpoint: str, available_now: bool = True,
-                  interval: str = "60 seconds") -> StreamingQuery:
-    """Archive every record unchanged as gzip JSON lines in folders by UTC arrival date."""
-    out = records.select(F.date_format("arrival_time", "yyyy-MM-dd").alias("ingest_date"), "sequence_number", "data")
+                  interval: str = "60 seconds", with_arrival: bool = False) -> StreamingQuery:
+    """Archive every record unchanged as gzip JSON lines in folders by UTC arrival date, if asked for with
+    the exact arrival time."""
+    out = records.select(F.date_format("arrival_time", "yyyy-MM-dd").alias("ingest_date"), "sequence_number", "data",
+                         *(["arrival_time"] if with_arrival else []))
     w = (out.writeStream.format("json").option("compression", "gzip").partitionBy("ingest_date")
+         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
          .option("path", archive_path).option("checkpointLocation", checkpoint))
-    return _start(w, available_now, interval)
+    return start(w, available_now, interval)
 
 
 def hazard_alerts_stream(spark: SparkSession, source: str, alerts_path: str, errors_path: str, checkpoints: str,
@@ -188,7 +192,7 @@ def refine_incremental(spark: SparkSession, source: str, target: str, checkpoint
     """Refine raw reading records as they land, appending to the refined readings table."""
     raw = read_landed(spark, source, S.RAW_READINGS, max_files_per_trigger)
     w = raw.writeStream.foreachBatch(lambda df, _id: refine_batch(df, target)).option("checkpointLocation", checkpoint)
-    q = _start(w, available_now, "5 minutes")
+    q = start(w, available_now, "5 minutes")
     return _finish([q], available_now)[0]
 
 
@@ -201,7 +205,7 @@ def threshold_exceedance_stream(spark: SparkSession, source: str, out: str, chec
     hits = AL.exceeding_records(raw, DM.dim_pollutant(spark)).select(
         "location", "parameter", "timestamp", "value", "safe_threshold", "arrival_time")
     w = hits.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-    return _finish([_start(w, available_now, "1 minute")], available_now)[0]
+    return _finish([start(w, available_now, "1 minute")], available_now)[0]
 
 
 # ---------------------------------------------------------------------------- metric alarms
@@ -230,6 +234,6 @@ def metric_alarms_stream(spark: SparkSession, source: str, rules: DataFrame, out
         dest = f"{out}/period={p}"
         w = res.writeStream.format("parquet").outputMode("append").option("path", dest) \
             .option("checkpointLocation", f"{checkpoints}/period={p}")
-        _finish([_start(w, available_now, "1 minute")], available_now)
+        _finish([start(w, available_now, "1 minute")], available_now)
         outs.append(dest)
     return outs
