@@ -26,6 +26,7 @@ BAND = 5           # registers in a band: of pairs with similarity 0.8, one in 6
 DEVIATIONS = 5     # standard errors by which an estimate may miss the limit
 GROUP_PART = 5_000   # larger groups are split, and every two parts meet in a task of their own
 ROWS_AT_ONCE = 50_000
+WHOLE_SET = 4_096    # sets of up to so many shingles are compared in full as soon as they meet
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
@@ -141,8 +142,11 @@ def _bands(nodes: DataFrame) -> DataFrame:
 
 
 def _across(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Rows (cell, node, root, n, registers) sorted by cell; pairs of different roots in one cell that may
-    be similar."""
+    """Rows (cell, node, root, n, registers, set) sorted by cell; links between different roots in one cell.
+
+    Once two roots are linked they count as one, so a group gives few links however many of its members are
+    similar. Pairs with a set too large to be at hand are given if they may be similar, and are not
+    ``sure``."""
     held: list[pa.RecordBatch] = []
 
     def pairs(rows: pa.Table) -> pa.RecordBatch:
@@ -150,17 +154,31 @@ def _across(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
         node = rows["node"].combine_chunks()
         root = np.unique(np.array(rows["root"].to_pylist(), object), return_inverse=True)[1] if len(rows) else cell
         registers = _matrix(rows["registers"].combine_chunks())
-        left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) if x.is_valid else None for x in rows["set"].combine_chunks()]
+        whole = np.fromiter((x is not None for x in sets), bool, len(sets))
+        found: list[tuple[int, int, bool]] = []
         end = np.searchsorted(cell, cell, side="right")
         for i in np.flatnonzero(end > np.arange(len(cell)) + 1).tolist():
             others = np.arange(i + 1, end[i])
             others = others[root[others] != root[i]]
+            if not len(others):
+                continue
+            equal = (registers[others] == registers[i]).sum(axis=1)
+            others = others[_may_link(equal, size[others], np.full(len(others), size[i]), similarity)]
+            ready = whole[others] & whole[i]
+            found += [(i, j, False) for j in others[~ready].tolist()]
+            others = others[ready]
             if len(others):
-                equal = (registers[others] == registers[i]).sum(axis=1)
-                others = others[_may_link(equal, size[others], np.full(len(others), size[i]), similarity)]
-                left.append(np.full(len(others), i))
-                right.append(others)
-        return pa.RecordBatch.from_arrays([node.take(pa.array(np.concatenate(x))) for x in (left, right)], names=["a", "b"])
+                has = np.isin(np.concatenate([sets[j] for j in others.tolist()]), sets[i], assume_unique=False)
+                both = np.add.reduceat(has.astype(np.int64), np.cumsum(size[others]) - size[others])
+                for j in others[both >= similarity * (size[others] + size[i] - both) - 1e-9].tolist():
+                    if root[j] != root[i]:
+                        found.append((i, j, True))
+                        own = root[i:end[i]]
+                        own[own == root[j]] = root[i]
+        left, right, sure = np.array(found, np.int64).reshape(-1, 3).T
+        return pa.RecordBatch.from_arrays([node.take(pa.array(left.copy())), node.take(pa.array(right.copy())),
+                                           pa.array(sure.astype(bool))], names=["a", "b", "sure"])
 
     for batch in batches:
         held.append(batch)
@@ -174,8 +192,10 @@ def _across(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
         yield pairs(pa.Table.from_batches(held))
 
 
-def _unsettled(met: DataFrame, nodes: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a``, ``b`` that share a band and may be similar, but are in different components."""
+def _unsettled(met: DataFrame, nodes: DataFrame, roots: DataFrame, texts: DataFrame, words: int,
+               similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` that share a band but are in different components: links that join these, which are
+    ``sure``, and large sets that may be similar."""
     rooted = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = (rooted.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.max("size").alias("size"))
              .where("x <> y").select("band", F.ceil(F.col("size") / GROUP_PART).cast("int").alias("parts")))
@@ -183,9 +203,12 @@ def _unsettled(met: DataFrame, nodes: DataFrame, roots: DataFrame, similarity: f
              .withColumn("own", F.pmod(F.xxhash64("node"), "parts"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "node", "root"))
-    rows = cells.join(nodes.select("node", "n_shingles", "registers"), "node")
-    return (rows.select("cell", "node", "root", "n_shingles", "registers").repartition("cell").sortWithinPartitions("cell")
-            .mapInArrow(lambda batches: _across(batches, similarity), "a binary, b binary").distinct())
+    cells = materialize(cells, "unsettled")
+    sets = _sets(cells.select("node").distinct(), nodes.where(F.col("n_shingles") <= WHOLE_SET), texts, words)
+    rows = cells.join(nodes.select("node", "n_shingles", "registers"), "node").join(sets, "node", "left")
+    return (rows.select("cell", "node", "root", "n_shingles", "registers", "set").repartition("cell")
+            .sortWithinPartitions("cell").mapInArrow(lambda batches: _across(batches, similarity),
+                                                     "a binary, b binary, sure boolean").distinct())
 
 
 # ---------------------------------------------------------------------------- confirmation
@@ -201,10 +224,8 @@ def _estimated(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFra
     return pairs.where(may("registers_a", "registers_b", "n_a", "n_b")).select("a", "b")
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Those of ``pairs`` whose full sets are similar."""
-    pairs = materialize(pairs, "near-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("text_key")
+def _sets(wanted: DataFrame, nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """``node`` and its full ``set``, for the ``wanted`` ones of ``nodes``."""
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,6 +233,15 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
             yield pa.RecordBatch.from_arrays([pa.array(map(xxhash.xxh3_128_digest, own), pa.binary()),
                                               pa.array(own, pa.binary())], names=["node", "set"])
 
+    keys = nodes.join(wanted, "node", "left_semi").select("text_key").distinct()
+    sets = texts.join(keys, "text_key", "left_semi").select("text").mapInArrow(sets_of, "node binary, set binary")
+    return materialize(sets.dropDuplicates(["node"]), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Those of ``pairs`` whose full sets are similar."""
+    pairs = materialize(pairs, "near-pairs")
+
     @F.arrow_udf(T.BooleanType())
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
@@ -221,8 +251,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
             out.append(both >= similarity * (len(x) + len(y) - both) - 1e-9)
         return pa.array(out, pa.bool_())
 
-    sets = texts.join(wanted.distinct(), "text_key", "left_semi").select("text").mapInArrow(sets_of, "node binary, set binary")
-    sets = materialize(sets.dropDuplicates(["node"]), "shingle-sets")
+    sets = _sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, texts, words)
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("set").alias(f"set_{side}")), side)
     return materialize(pairs.where(similar("set_a", "set_b")).select("a", "b"), "near-links")
@@ -246,8 +275,10 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     met = _bands(nodes)
     stars = met.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
     links = _confirmed(_estimated(stars, nodes, similarity), nodes, texts, words, similarity)
-    more = _confirmed(_unsettled(met, nodes, connected_components(links), similarity), nodes, texts, words, similarity)
-    roots = connected_components(links.unionByName(more))
+    more = materialize(_unsettled(met, nodes, connected_components(links), texts, words, similarity), "more-links")
+    links = links.unionByName(more.where("sure").select("a", "b")).unionByName(
+        _confirmed(more.where("not sure").select("a", "b"), nodes, texts, words, similarity))
+    roots = connected_components(links)
     rooted = nodes.select("node", "least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     components = rooted.join(smallest, "root").select("node", "component_id")

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from aerolake.llm import hyperminhash as H
 
@@ -22,7 +23,9 @@ def made_up(rnd):
     return texts + [" ".join(word() for _ in range(60_000))] + texts[:20]
 
 
-def test_components(spark):
+@pytest.mark.parametrize("whole_set", [H.WHOLE_SET, 30])
+def test_components(spark, monkeypatch, whole_set):
+    monkeypatch.setattr(H, "WHOLE_SET", whole_set)
     texts = made_up(random.Random(6))
     lower, sets = {i: i + 32 for i in range(65, 91)}, []
     for t in texts:
