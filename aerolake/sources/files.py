@@ -105,3 +105,27 @@ def compact_table(spark: SparkSession, src: str, dst: str, by: list[str], schema
     df = read_table(spark, src, schema)
     write_partitioned(df, dst, by, max_records_per_file=max_records_per_file)
     return read_table(spark, dst, schema)
+
+
+def compact_partitions(spark: SparkSession, path: str, by: list[str], staging: str, schema: T.StructType | None = None,
+                       file_bytes: int = 128 << 20) -> int:
+    """Rewrite only those partitions of a table that have more files than ``file_bytes`` calls for.
+
+    The sizes come from the files' own metadata, without reading a column. The new files are written to the
+    new folder ``staging`` first and then replace their partitions. Returns the number of partitions."""
+    table = read_table(spark, path, schema)
+    sizes = table.select(*by, "_metadata.file_path", "_metadata.file_size").distinct()
+    wanted = F.greatest(F.ceil(F.sum("file_size") / file_bytes), F.lit(1)).alias("wanted")
+    crowded = sizes.groupBy(*by).agg(F.count("*").alias("files"), wanted).where("files > wanted").drop("files").persist()
+    count = crowded.count()
+    if count:
+        named = crowded.select(*[F.col(c).alias(f"crowded_{c}") for c in by], "wanted")
+        same = [F.col(c).eqNullSafe(F.col(f"crowded_{c}")) for c in by]
+        rows = table.join(F.broadcast(named), same).select(*table.columns, "wanted")
+        number = F.pmod(F.xxhash64(*[c for c in table.columns if c not in by]), "wanted")
+        rows.withColumn("new_file", number).repartition(*by, "new_file").drop("wanted", "new_file").write.partitionBy(*by).parquet(staging)
+        staged = read_table(spark, staging, table.schema)
+        (staged.withColumn("new_file", F.col("_metadata.file_path")).repartition(*by, "new_file").drop("new_file").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
+    crowded.unpersist()
+    return count

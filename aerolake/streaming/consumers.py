@@ -7,8 +7,7 @@ runs on a processing-time trigger."""
 
 from __future__ import annotations
 
-import datetime as dt
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +17,7 @@ from aerolake import schemas as S
 from aerolake.operators import alerts as AL
 from aerolake.operators import dimensions as DM
 from aerolake.operators import refine as R
-from aerolake.sources import ingest
+from aerolake.sources import day_table, ingest
 
 ARCHIVE_SCHEMA = T.StructType([T.StructField("sequence_number", T.StringType()), T.StructField("data", T.BinaryType()),
                                T.StructField("ingest_date", T.StringType())])
@@ -144,49 +143,38 @@ def sink_rows(spark: SparkSession, sinks: dict[str, str]) -> DataFrame:
 _KEYS = ["location", "parameter", "timestamp"]
 
 
-def _existing_keys(spark: SparkSession, target: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(target)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+def _existing_keys(spark: SparkSession, target: str, days: DataFrame) -> DataFrame | None:
+    """Keys that the target holds for ``days``; only their folders are read."""
+    schema = T.StructType([*[S.REFINED_READINGS[k] for k in _KEYS], T.StructField("day", T.StringType())])
+    try:
+        have = spark.read.schema(schema).parquet(target)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return spark.read.schema(S.REFINED_READINGS).parquet(target).select(*_KEYS)
-
-
-def _day_ranges(days: list) -> F.Column:
-    """Timestamp ranges of the given UTC days (and nulls), as a filter Parquet can push down."""
-    ts = F.col("timestamp")
-    cond = F.lit(False)
-    for d in days:
-        if d is None:
-            cond = cond | ts.isNull()
-        else:
-            lo = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
-            cond = cond | ((ts >= F.lit(lo)) & (ts < F.lit(lo + dt.timedelta(days=1))))
-    return cond
+    return have.join(F.broadcast(days.where("day > ''")), "day").select(*_KEYS)  # no day is ''; the filter prunes folders
 
 
 def refine_batch(batch: DataFrame, target: str) -> None:
-    """Refine one micro-batch and append only keys the target does not hold yet.
+    """Refine one micro-batch and append only keys the target does not hold yet, in folders by day.
 
     Within the batch the earliest arrival wins (then the smallest value); across batches the first
     batch to deliver a key wins. The anti-join against the target also makes a replayed batch
-    idempotent, so a restart after a failure never appends a key twice. Only the target rows of the
-    batch's reading days are read: the day list is small and becomes timestamp ranges that skip
-    Parquet row groups of other days."""
-    spark = batch.sparkSession
-    refined = R.refine_readings(batch).persist()
-    have = _existing_keys(spark, target)
+    idempotent, so a restart after a failure never appends a key twice."""
+    refined = R.refine_readings(batch).withColumn("day", day_table.day_of("timestamp")).persist()
+    have = _existing_keys(batch.sparkSession, target, refined.select("day").distinct())
+    out = refined
     if have is not None:
-        days = [r["d"] for r in refined.select(F.to_date("timestamp").alias("d")).distinct().collect()]
-        have = have.filter(_day_ranges(days))
-        cond = [refined[k].eqNullSafe(have[k]) for k in _KEYS]
-        out = refined.join(have, cond, "left_anti")
-    else:
-        out = refined
-    out.write.mode("append").parquet(target)
+        out = refined.join(have, [refined[k].eqNullSafe(have[k]) for k in _KEYS], "left_anti")
+    out.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(target)
     refined.unpersist()
 
 
+def read_incremental(spark: SparkSession, target: str) -> DataFrame:
+    """The refined readings that ``refine_incremental`` has appended."""
+    return spark.read.schema(S.REFINED_READINGS).parquet(target).select(*S.REFINED_READINGS.fieldNames())
+
+
 def refine_incremental(spark: SparkSession, source: str, target: str, checkpoint: str,
                        max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Refine raw reading records as they land, appending to the refined readings table."""
@@ -212,28 +200,38 @@ def threshold_exceedance_stream(spark: SparkSession, source: str, out: str, chec
 def metric_alarms_stream(spark: SparkSession, source: str, rules: DataFrame, out: str, checkpoints: str,
                          lateness: str = "2 hours", max_files_per_trigger: int = 1,
                          available_now: bool = True) -> list[str]:
-    """Evaluate the alarm rules continuously: one windowed aggregation per distinct rule period,
+    """Evaluate the alarm rules continuously: a windowed aggregation for each distinct rule period,
     with an event-time watermark of ``lateness`` so late points still count and window state is
-    dropped once closed. A window is emitted when the watermark passes its end. Rules with
-    several evaluation periods are evaluated one window at a time here; the batch evaluator
-    handles runs of windows. Returns the output folders, one per period."""
+    dropped once closed. A window is emitted when the watermark passes its end.
+
+    For rules with several evaluation periods a second aggregation counts the windows in breach over
+    as many periods, moving on by one; the rule is in alarm where all of them are, and the row describes the
+    last. Returns the output folders, one for each period and number of periods."""
     points = read_landed(spark, source, S.METRIC_POINTS, max_files_per_trigger).filter(F.col("value").isNotNull())
     keys = ["namespace", "metric_name", "dimension_name", "dimension_value"]
-    periods = sorted({r["period_s"] for r in rules.select("period_s").distinct().collect()})
+    rules = rules.withColumn("evaluation_periods", F.greatest(F.coalesce("evaluation_periods", F.lit(1)), F.lit(1)))
+    kinds = sorted({(r["period_s"], r["evaluation_periods"]) for r in
+                    rules.select("period_s", "evaluation_periods").distinct().collect()})
     outs = []
-    for p in periods:
-        rp = rules.filter(F.col("period_s") == p)
+    for p, n in kinds:
+        rp = rules.filter((F.col("period_s") == p) & (F.col("evaluation_periods") == n))
         j = points.withWatermark("ts", lateness).join(rp, keys, "inner")
         g = j.groupBy("alarm_name", F.window("ts", f"{p} seconds")).agg(
             F.sum("value").alias("_sum"), F.max("value").alias("_max"), F.first("statistic").alias("statistic"),
             F.first("threshold").alias("threshold"), F.first("comparison_operator").alias("op"))
         stat = F.when(F.col("statistic") == "Maximum", F.col("_max")).otherwise(F.col("_sum"))
-        res = g.select("alarm_name", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                       stat.alias("statistic_value"), "threshold", "op")
-        res = res.filter(AL.breaches(F.col("statistic_value"), F.col("threshold"), F.col("op"))).drop("threshold", "op")
-        dest = f"{out}/period={p}"
-        w = res.writeStream.format("parquet").outputMode("append").option("path", dest) \
-            .option("checkpointLocation", f"{checkpoints}/period={p}")
+        res = g.select("alarm_name", "window", stat.alias("statistic_value"), "threshold", "op")
+        res = res.filter(AL.breaches(F.col("statistic_value"), F.col("threshold"), F.col("op")))
+        if n > 1:
+            run = F.window(F.window_time("window"), f"{n * p} seconds", f"{p} seconds")
+            res = (res.groupBy("alarm_name", run.alias("run"))
+                   .agg(F.count("*").alias("_n"), F.max(F.struct("window", "statistic_value")).alias("_last"))
+                   .where(F.col("_n") == n).select("alarm_name", "_last.*"))
+        res = res.select("alarm_name", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                         "statistic_value")
+        name = f"period={p}" if n == 1 else f"period={p}-times-{n}"
+        w = res.writeStream.format("parquet").outputMode("append").option("path", f"{out}/{name}") \
+            .option("checkpointLocation", f"{checkpoints}/{name}")
         _finish([start(w, available_now, "1 minute")], available_now)
-        outs.append(dest)
+        outs.append(f"{out}/{name}")
     return outs
