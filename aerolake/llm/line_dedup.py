@@ -169,9 +169,10 @@ def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     stay null, and all other columns stay as they are."""
     removed = materialize(repeated_lines(docs, id_col=id_col, text_col=text_col), "repeated-lines").select(
         F.col("id").alias("line_id"), F.col("text_key").alias("line_key"), F.col("removed").alias("line_removed"))
-    kept = F.array_join(F.filter(F.split(F.col(text_col), "\n"), lambda line, i: ~F.array_contains(
-        F.col("line_removed"), i)), "\n")
-    return (docs.join(removed, (F.col(id_col) == F.col("line_id"))
+    left = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("line_removed"))
+    kept = F.transform(F.array(F.split(F.col(text_col), "\n")), lambda lines: F.array_join(
+        F.transform(left(lines), lambda i: F.get(lines, i)), "\n"))[0]
+    return (docs.join(removed, F.col(id_col).eqNullSafe(F.col("line_id"))
                       & (F.xxhash64(text_col) == F.col("line_key")), "left")
             .withColumn(text_col, F.when(F.col("line_removed").isNull(), F.col(text_col)).otherwise(kept))
             .select(*docs.columns))
