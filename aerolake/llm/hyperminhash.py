@@ -136,7 +136,7 @@ def _bands(nodes: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1).view(np.int64)), batch.column(0).take(
                 pa.array(np.repeat(np.arange(len(keys)), bands)))], names=["band", "node"])
 
-    met = materialize(nodes.select("node", "registers").mapInArrow(cut, "band long, node binary"), "bands")
+    met = nodes.select("node", "registers").mapInArrow(cut, "band long, node binary")  # cheaper to cut twice than to write
     shared = met.groupBy("band").agg(F.min("node").alias("lead"), F.count("*").alias("size")).where("size > 1")
     return materialize(met.join(shared, "band"), "shared-bands")
 
