@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -22,8 +21,6 @@ from pyspark.sql import types as T
 
 from aerolake.llm.tokens import default_vocabulary, encoder
 
-PACKED_AT_ONCE = 400_000  # pieces one task holds in memory; the next ones start new sequences
-
 
 class Room(NamedTuple):
     """What a sequence holds, and how much each kind of remaining room weighs."""
@@ -38,52 +35,54 @@ class Room(NamedTuple):
         return min(self.tokens, math.isqrt(self.attention))
 
 
-def best_fit(lengths: np.ndarray, room: Room) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and the offset in it of each piece; ``lengths`` must fall.
+def best_fit(batches: Iterator[np.ndarray], room: Room) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sequence and the offset in it of each piece. Lengths must fall, from batch to batch as well.
 
-    Open sequences lie in lists by their free tokens, each sorted by free attention cost. The search
-    walks both upwards and stops where one term alone is worse than the best sum found."""
-    sequence = np.empty(len(lengths), dtype=np.int64)
-    offset = np.empty(len(lengths), dtype=np.int64)
+    Only the sequences that still have room are held in memory. They lie in lists by their free tokens,
+    each sorted by free attention cost. The search walks both upwards and stops where one term alone is
+    worse than the best sum found."""
     free: list[list[tuple[int, int, int]]] = [[] for _ in range(room.tokens + 1)]
     levels = 0  # bit n is set if free[n] has sequences
     w_tokens, w_docs, w_cost = (w / max(1, cap) ** 2 for w, cap in zip(room.weights, room[:3]))
     opened = 0
-    for i, n in enumerate(lengths.tolist()):
-        cost = n * n
-        best, found = math.inf, None
-        above = levels >> n
-        level = n
-        while above:
-            step = (above & -above).bit_length() - 1
-            level += step
-            by_tokens = w_tokens * (level - n) ** 2
-            if by_tokens >= best:
-                break
-            row = free[level]
-            for k in range(bisect_left(row, (cost,)), len(row)):
-                left_cost, left_docs, _ = row[k]
-                norm = by_tokens + w_cost * (left_cost - cost) ** 2
-                if norm >= best:
+    for lengths in batches:
+        sequence = np.empty(len(lengths), dtype=np.int64)
+        offset = np.empty(len(lengths), dtype=np.int64)
+        for i, n in enumerate(lengths.tolist()):
+            cost = n * n
+            best, found = math.inf, None
+            above = levels >> n
+            level = n
+            while above:
+                step = (above & -above).bit_length() - 1
+                level += step
+                by_tokens = w_tokens * (level - n) ** 2
+                if by_tokens >= best:
                     break
-                norm += w_docs * (left_docs - 1) ** 2
-                if left_docs and norm < best:
-                    best, found = norm, (level, k)
-            above >>= step + 1
-            level += 1
-        if found:
-            level, k = found
-            left_cost, left_docs, at = free[level].pop(k)
-            if not free[level]:
-                levels &= ~(1 << level)
-        else:
-            level, left_cost, left_docs, at = room.tokens, room.attention, room.documents, opened
-            opened += 1
-        sequence[i], offset[i] = at, room.tokens - level
-        if level > n and left_docs > 1:
-            insort(free[level - n], (left_cost - cost, left_docs - 1, at))
-            levels |= 1 << (level - n)
-    return sequence, offset
+                row = free[level]
+                for k in range(bisect_left(row, (cost,)), len(row)):
+                    left_cost, left_docs, _ = row[k]
+                    norm = by_tokens + w_cost * (left_cost - cost) ** 2
+                    if norm >= best:
+                        break
+                    norm += w_docs * (left_docs - 1) ** 2
+                    if left_docs and norm < best:
+                        best, found = norm, (level, k)
+                above >>= step + 1
+                level += 1
+            if found:
+                level, k = found
+                left_cost, left_docs, at = free[level].pop(k)
+                if not free[level]:
+                    levels &= ~(1 << level)
+            else:
+                level, left_cost, left_docs, at = room.tokens, room.attention, room.documents, opened
+                opened += 1
+            sequence[i], offset[i] = at, room.tokens - level
+            if level > n and left_docs > 1:
+                insort(free[level - n], (left_cost - cost, left_docs - 1, at))
+                levels |= 1 << (level - n)
+        yield sequence, offset
 
 
 def token_pieces(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -131,36 +130,30 @@ def token_pieces(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
 def pack_pieces(pieces: DataFrame, room: Room = Room(), *, id_col: str = "doc_id") -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, the piece's place in the sequence.
 
-    The pieces are dealt evenly over Spark's partitions, whose tasks pack them independently; each
-    leaves at most a few sequences part empty. No sequence breaks a constraint. Pieces longer than
-    ``room.longest_piece`` are an error: cut documents to that length."""
+    The pieces are dealt evenly over Spark's partitions, sorted there by falling length, and packed
+    independently; each partition leaves at most a few sequences part empty. No sequence breaks a
+    constraint. Pieces longer than ``room.longest_piece`` are an error: cut documents to that length."""
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
 
-    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        opened = TaskContext.get().partitionId() << 40
-        held: list[pd.DataFrame] = []
-
-        def placed() -> pd.DataFrame:
-            nonlocal opened
-            rows = pd.concat(held, ignore_index=True)
-            rows = rows.sort_values(["length", id_col, "piece"], ascending=[False, True, True])
-            if len(rows) and rows["length"].iloc[0] > room.longest_piece:
-                raise ValueError(f"a piece is longer than {room.longest_piece} tokens")
-            sequence, offset = best_fit(rows["length"].to_numpy(), room)
-            rows = rows.assign(sequence_id=sequence + opened, offset=offset)
-            opened += int(sequence.max(initial=-1)) + 1
-            return rows
-
-        for frame in frames:
-            held.append(frame)
-            if sum(map(len, held)) >= PACKED_AT_ONCE:
-                yield placed()
-                held = []
-        if held:
-            yield placed()
-
-    return pieces.repartition(F.col(id_col), F.col("piece")).mapInPandas(pack, schema)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_id = TaskContext.get().partitionId() << 40
+        waiting: list[pa.RecordBatch] = []
+
+        def lengths() -> Iterator[np.ndarray]:
+            for batch in batches:
+                waiting.append(batch)
+                length = batch.column("length").to_numpy()
+                if length.max(initial=0) > room.longest_piece:
+                    raise ValueError(f"a piece is longer than {room.longest_piece} tokens")
+                yield length
+
+        for sequence, offset in best_fit(lengths(), room):
+            yield pa.RecordBatch.from_arrays(
+                [*waiting.pop().columns, pa.array(sequence + first_id), pa.array(offset)], names=schema.names)
+
+    return (pieces.repartition(F.col(id_col), F.col("piece"))
+            .sortWithinPartitions(F.desc("length"), id_col, "piece").mapInArrow(pack, schema))
 
 
 def pack_documents(docs: DataFrame, room: Room = Room(), *, id_col: str = "doc_id",
