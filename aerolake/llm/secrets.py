@@ -100,7 +100,10 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...], *, id_col: str = "doc_i
 
 def _spans(text: Column, number: int, rule: Rule) -> Column:
     """(``first``, ``kind``, ``last``) of the rule's matches, from the lengths of the matches and of the
-    texts between them."""
+    texts between them.
+
+    Adding to an array copies it. The lengths are therefore summed in blocks, about as many as a block has
+    matches, first from block to block and then within each."""
     between = F.transform(F.split(text, rule.pattern, -1), F.length)
     whole = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), F.length)
     checked = whole if not rule.group else F.transform(
@@ -111,10 +114,20 @@ def _spans(text: Column, number: int, rule: Rule) -> Column:
         (s["at"] + m["gap"] + m["whole"]).alias("at"),
         F.when(m["checked"] >= rule.least, F.concat(s["found"], F.array(span(
             s["at"] + m["gap"], s["at"] + m["gap"] + m["whole"])))).otherwise(s["found"]).alias("found"))
+    within = lambda block: F.aggregate(block["matches"], F.struct(block["at"].alias("at"), none.alias("found")),
+                                       step, lambda s: s["found"])
+    length = lambda matches: F.aggregate(matches, F.lit(0), lambda n, m: n + m["gap"] + m["whole"])
+    size = F.ceil(F.sqrt(F.size(whole))).cast("int")
     matches = F.arrays_zip(F.slice(between, F.lit(1), F.size(whole)).alias("gap"), whole.alias("whole"),
                            checked.alias("checked"))
-    found = F.aggregate(matches, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda s: s["found"])
-    return F.when(F.rlike(text, F.lit(rule.pattern)), found).otherwise(none)
+    # an array of one element gives its value a name, so that the expressions are evaluated once
+    blocks = F.transform(F.array(F.struct(matches.alias("all"), size.alias("size"))), lambda m: F.transform(
+        F.sequence(F.lit(1), F.size(m["all"]), m["size"]), lambda i: F.slice(m["all"], i, m["size"])))[0]
+    starts = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast(
+        "array<struct<at:int,matches:array<struct<gap:int,whole:int,checked:int>>>>").alias("blocks")),
+        lambda s, b: F.struct((s["at"] + length(b)).alias("at"), F.concat(s["blocks"], F.array(
+            F.struct(s["at"].alias("at"), b.alias("matches")))).alias("blocks")), lambda s: s["blocks"])
+    return F.when(F.rlike(text, F.lit(rule.pattern)), F.flatten(F.transform(starts, within))).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, *, id_col: str = "doc_id",
@@ -124,7 +137,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, *, id_col: st
 
     Positions count code points, ``last`` is the one after the span. A rule's matches are leftmost and
     do not overlap; those too short are dropped and not tried again. Null and empty texts have no
-    spans. Rows with a null id are only searched by rules without mandatory trigrams."""
+    spans. Rows equal in id, null ids included, are searched by the rules that any of them may match."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     full = [i for i, rule in enumerate(rules) if not trigram_query(rule.pattern)]
@@ -132,7 +145,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, *, id_col: st
     if indexed:
         # written first, so that Spark knows its size and does not shuffle the texts if it is small
         met = materialize(candidates(docs, rules, id_col="id", text_col="text"), "secret-candidates")
-        docs = docs.join(met, "id", "left")
+        met = met.withColumnRenamed("id", "met_id")
+        docs = docs.join(met, F.col("id").eqNullSafe(F.col("met_id")), "left")
     none = F.array().cast("array<struct<first:int,kind:int,last:int>>")
     parts = [_spans(F.col("text"), i, rules[i]) for i in full] + [
         F.when(F.array_contains("rules", i), _spans(F.col("text"), i, rules[i])).otherwise(none) for i in indexed]
