@@ -59,21 +59,24 @@ def mix_sources(docs: DataFrame, *, levels: dict[str, Column], id_col: str = "do
     ``weight`` for each leaf; leaves it lacks, or with no positive weight, contribute nothing. Without
     it a leaf weighs its tokens to the power ``damping``. No document is taken more than
     ``most_epochs`` times, and no leaf contributes more than ``most_share`` times its weight's share of the
-    budget, if that is given. A leaf stays below its share by less than one document. Rows equal in id
-    are taken together. Columns of ``docs`` are kept as they are; an ``epoch`` of their own is
+    budget, if that is given. A leaf stays below its share by less than one document. A leaf whose texts
+    hold no tokens at all is taken once. Rows equal in id are taken together. Columns of ``docs`` are kept as they are; an ``epoch`` of their own is
     replaced."""
     names = [f"mix_{n}" for n in levels]
     keys = [F.coalesce(c.cast("string"), F.lit("\0")).alias(n) for n, c in zip(names, levels.values())]
     sizes = materialize(docs.select(F.col(id_col).alias("id"), *keys, (
         word_count() if tokens is None else F.coalesce(tokens, F.lit(0)).cast("long")).alias("n")), "mix")
-    leaves = sizes.groupBy(*names).agg(F.sum("n").alias("tokens")).where("tokens > 0")
+    leaves = sizes.groupBy(*names).agg(F.sum("n").alias("tokens"))
     total = F.sum("tokens") * fraction
     if weights is None:
-        leaves = leaves.withColumn("weight", F.pow("tokens", F.lit(damping)))
+        leaves = leaves.withColumn("weight", F.pow(F.greatest("tokens", F.lit(1)), F.lit(damping)))
     else:
         own = weights.select(*[F.coalesce(F.col(n).cast("string"), F.lit("\0")).alias(k)
                                for n, k in zip(levels, names)], "weight")
         leaves = leaves.join(own, names, "left").withColumn("weight", F.coalesce("weight", F.lit(0.0)))
+    empty = leaves.where("weight > 0 and tokens = 0").select(
+        *names, F.lit(1).alias("passes"), F.lit(None).cast("long").alias("end"))
+    leaves = leaves.where("tokens > 0")
     totals = leaves.agg(total.alias("t"), F.sum(F.greatest("weight", F.lit(0.0))).alias("all_weight"))
     usable = leaves.where("weight > 0").join(F.broadcast(totals))  # one row
     supply = (F.col("tokens") * most_epochs).cast("double")
@@ -97,7 +100,7 @@ def mix_sources(docs: DataFrame, *, levels: dict[str, Column], id_col: str = "do
     ends = (placed.join(slices, [*names, "slice"])
             .withColumn("upto", F.col("before") + F.sum("n").over(inside)).where("upto > rest")
             .groupBy(*names).agg(F.min("place").alias("end")))
-    plan = materialize(shares.join(ends, names, "left").select(*names, "passes", "end"), "mix-plan")
+    plan = materialize(shares.join(ends, names, "left").select(*names, "passes", "end").union(empty), "mix-plan")
 
     columns = [c for c in docs.columns if c != "epoch"]
     taken = F.col("passes") + F.when(F.xxhash64(F.lit(seed), F.col("passes"), F.col(id_col))
