@@ -17,10 +17,11 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.logistic import fit_logistic
+from aerolake.session import materialize
 
 SEGMENT = 5            # characters of a segment, the blank before a word included
 WINDOW_BYTES = 48      # windows end at the first word boundary after so many bytes
@@ -38,46 +39,58 @@ class ToxicityModel(NamedTuple):
     weights: tuple[float, ...]
 
 
-def _words_by_context(texts: Iterable[str]) -> Counter:
-    """How many distinct words come before each word. Copies of a document count once this way.
-    Words are given with the blank before them, and those shorter than a segment with the one after."""
-    pairs: set[tuple[str, str]] = set()
-    for text in texts:
-        words = text.lower().split()
-        pairs.update(zip(["", *words], words))
-    return Counter(f" {word}" if len(word) + 1 >= SEGMENT else f" {word} " for _, word in pairs)
-
-
 def _segments(word: str) -> set[str]:
     return {word[i:i + SEGMENT] for i in range(max(1, len(word) - SEGMENT + 1))}
 
 
+def _words_by_context(texts: DataFrame) -> DataFrame:
+    """``word`` and ``n``, how many distinct words come before it, for each label ``y``. Copies of a document
+    count once this way. Words have the blank before them, and those shorter than a segment the one after."""
+    def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found: set[tuple[int, str, str]] = set()
+            for y, text in zip(frame["y"], frame["text"]):
+                words = text.lower().split()
+                found.update((y, a, f" {b}" if len(b) + 1 >= SEGMENT else f" {b} ")
+                             for a, b in zip(["", *words], words))
+            yield pd.DataFrame(list(found), columns=["y", "before", "word"])
+
+    return (texts.select("y", "text").mapInPandas(pairs, "y int, before string, word string").distinct()
+            .groupBy("y", "word").agg(F.count("*").alias("n")))
+
+
 def _beyond_chance(n: float, expected: float) -> float:
     """Minus the logarithm of the odds that ``n`` or more occur by chance where ``expected`` do (Chernoff)."""
     return n * math.log(n / expected) - n + expected if n > expected else 0.0
 
 
-def _distinctive_segments(toxic: Counter, ordinary: Counter) -> list[str]:
+def _distinctive_segments(words: DataFrame) -> list[str]:
     """Segments at least e**2 times as frequent in toxic text, most frequent first. Each explains
-    words that no earlier one explains, more of them than chance is likely to give any segment."""
-    rate: list[Counter] = []
-    for words in (toxic, ordinary):
-        found: Counter = Counter()
-        for word, n in words.items():
-            for s in _segments(word):
-                found[s] += n
-        rate.append(found)
-    scale = max(1, toxic.total()) / max(1, ordinary.total())
-    least = math.log(max(1, len(rate[0])) / CHANCE)
-    usual = {s: (rate[1][s] + .5) * scale for s, n in rate[0].items()
-             if math.log((n + .5) / (rate[1][s] + .5) / scale) > 2}
-    good = {s for s, expected in usual.items() if _beyond_chance(rate[0][s], expected) > least}
-    left = {w: n for w, n in toxic.items() if _segments(w) & good}
+    words that no earlier one explains, more of them than chance is likely to give any segment.
+
+    Only the segments that stand out, and the words with them, come to Spark's driver."""
+    @F.pandas_udf("array<string>")
+    def segments(column: pd.Series) -> pd.Series:
+        return column.map(lambda word: sorted(_segments(word)))
+
+    total = {r["y"]: r["n"] for r in words.groupBy("y").agg(F.sum("n").alias("n")).collect()}
+    scale = max(1, total.get(1, 0)) / max(1, total.get(0, 0))
+    parts = words.select("y", "word", "n", F.explode(segments("word")).alias("segment"))
+    counts = lambda y: F.sum(F.when(F.col("y") == y, F.col("n")).otherwise(0))
+    rate = materialize(parts.groupBy("segment").agg(counts(1).alias("bad"), counts(0).alias("plain"))
+                       .where("bad > 0"), "toxic-segments")
+    least = math.log(max(1, rate.count()) / CHANCE)
+    expected = (F.col("plain") + .5) * scale
+    chance = F.col("bad") * F.log(F.col("bad") / expected) - F.col("bad") + expected
+    good = rate.where((F.log((F.col("bad") + .5) / expected) > 2) & (F.col("bad") > expected) & (chance > least))
+    usual = {r["segment"]: r["expected"] for r in good.select("segment", expected.alias("expected")).collect()}
+    left = {r["word"]: r["n"] for r in parts.where("y = 1").join(good.select("segment"), "segment")
+            .select("word", "n").distinct().collect()}
     chosen = []
     while left:
         support: Counter = Counter()
         for word, n in left.items():
-            for s in _segments(word) & good:
+            for s in _segments(word) & usual.keys():
                 support[s] += n
         support = Counter({s: n for s, n in support.items() if _beyond_chance(n, usual[s]) > least})
         if not support:
@@ -86,8 +99,9 @@ def _distinctive_segments(toxic: Counter, ordinary: Counter) -> list[str]:
         # of equally frequent segments, one that starts a word
         best = min((s for s, n in support.items() if n >= .9 * most),
                    key=lambda s: (not s.startswith(" "), -support[s], s))
-        following = Counter(w[w.find(best) + SEGMENT:][:1] for w in left if best in w)
-        letter, n = following.most_common(1)[0]
+        following: Counter = Counter()
+        following.update(w[w.find(best) + SEGMENT:][:1] for w in left if best in w)
+        letter, n = min(following.items(), key=lambda f: (-f[1], f[0]))
         chosen.append(best + letter if n >= .8 * following.total() else best)
         left = {w: n for w, n in left.items() if best not in w}
     return chosen
@@ -128,42 +142,40 @@ def _features(texts: Iterable[str | None], toxic: bytes, ordinary: bytes) -> np.
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
-                 text_col: str = "text", label_col: str = "toxic", sample_per_class: int = 3000,
-                 sample_chars: int = 20_000) -> ToxicityModel:
-    """Learn from the labelled documents.
-
-    At most ``sample_per_class`` documents of either label, the first by hash of their id, and at
-    most ``sample_chars`` characters of each are brought to Spark's driver; nothing else is.
-    Two thirds build the dictionaries, one third the calibration, weighted to the labels' true
-    proportions. Rows without a 0/1 label or an id are not used. Without any toxic or any ordinary
-    text, every document scores the share of toxic labels (0.5 without labels, rounded below)."""
+                 text_col: str = "text", label_col: str = "toxic", sample_per_class: int = 3000) -> ToxicityModel:
+    """Learn from the whole texts of the labelled documents.
+
+    At most ``sample_per_class`` documents of either label are used, the first by hash of their id. Their
+    texts stay with Spark's executors. Two thirds build the dictionaries, one third the calibration, weighted
+    to the labels' true proportions. Rows without a 0/1 label or an id are not used. Without any toxic or any
+    ordinary text, every document scores the share of toxic labels (0.5 without labels, rounded below)."""
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("y"))
              .where("id is not null and y in (0, 1)").groupBy("id").agg(F.max("y").alias("y")))
     counts = {r["y"]: r["count"] for r in known.groupBy("y").count().collect()}
     order = F.xxhash64(F.col("id").cast("string"))
     chosen = known.where("y = 1").orderBy(order, "id").limit(sample_per_class).unionByName(
         known.where("y = 0").orderBy(order, "id").limit(sample_per_class))
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .join(F.broadcast(chosen), "id")  # 2 * sample_per_class short rows at most
-            .select("id", "y", F.substring(F.coalesce("text", F.lit("")), 1, sample_chars).alias("t"))
-            .collect())
-    rows.sort(key=lambda r: str(r["id"]))
-    text = {y: [r["t"] for r in rows if r["y"] == y] for y in (0, 1)}
-    learn = {y: [t for i, t in enumerate(text[y]) if i % 3] for y in (0, 1)}
-    bad, plain = (_words_by_context(learn[y]) for y in (1, 0))
-    segments = _distinctive_segments(bad, plain)
-    common = "".join(w.rstrip().replace(" ", GAP) for w, _ in sorted(
-        plain.items(), key=lambda p: (-p[1], p[0]))[19::-1])
+    place = F.row_number().over(Window.partitionBy("y").orderBy(order, "id"))  # among sample_per_class rows
+    chosen = chosen.withColumn("held", place % 3 == 1)
+    texts = (docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+             .join(F.broadcast(chosen), "id"))  # 2 * sample_per_class short rows at most
+    texts = materialize(texts.select("y", "held", "text"), "labelled-texts")
+    words = materialize(_words_by_context(texts.where(~F.col("held"))), "labelled-words")
+    segments = _distinctive_segments(words)
+    usual = [r["word"] for r in words.where("y = 0").orderBy(F.desc("n"), "word").limit(20).collect()]
+    common = "".join(w.rstrip().replace(" ", GAP) for w in usual[::-1])
     ordinary = (common or GAP).encode("utf-8", "replace").ljust(8, b" ")
     toxic = "".join("\n" + s.replace(" ", GAP) for s in segments[::-1]).encode() + b"\n" + ordinary
-    held = [(t, y) for y in (0, 1) for i, t in enumerate(text[y]) if not i % 3]
-    if not segments or len({y for _, y in held}) < 2:
+    measure = F.pandas_udf(lambda column: pd.Series(list(_features(column, toxic, ordinary))), "array<double>")
+    held = texts.where("held").select("y", measure("text").alias("features")).collect() if segments else []
+    if len({r["y"] for r in held}) < 2:
         share = (counts.get(1, 0) + .5) / (sum(counts.values()) + 1.01)
         return ToxicityModel(toxic, ordinary, (math.log(share / (1 - share)), 0.0, 0.0, 0.0))
-    y = np.array([y for _, y in held], dtype=float)
+    held.sort()  # the fit adds up in this order
+    y = np.array([r["y"] for r in held], dtype=float)
     weight = np.where(y == 1, counts[1] / y.sum(), counts[0] / (1 - y).sum())
     return ToxicityModel(toxic, ordinary, fit_logistic(
-        _features([t for t, _ in held], toxic, ordinary), y, weight * len(y) / weight.sum()))
+        np.array([r["features"] for r in held]), y, weight * len(y) / weight.sum()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text",
