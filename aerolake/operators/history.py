@@ -39,8 +39,8 @@ def chronic_exposure(history: DataFrame, pollutants: DataFrame) -> DataFrame:
     """Per place, pollutant and UTC year: days with a level, their mean, the days above the safe
     threshold and the longest run of consecutive ones.
 
-    A day's level is the mean of its values, so busy days weigh no more than others. It is rounded to nine
-    decimals for the comparison, so that the order of summing cannot lift a level over the threshold. The
+    A day's level is the mean of its values, so busy days weigh no more than others. It is rounded to
+    twelve decimals for the comparison, so that the order of summing cannot lift a level over the threshold. The
     window sorts the days of one year at most."""
     safe = pollutants.select(F.col("pollutant_code").alias("parameter"), "safe_threshold")
     year = ["location", "parameter", "year"]
@@ -49,7 +49,7 @@ def chronic_exposure(history: DataFrame, pollutants: DataFrame) -> DataFrame:
             .groupBy("location", "parameter", F.to_date("timestamp").alias("day")).agg(F.avg("value").alias("level"))
             .join(safe, "parameter")
             .select("location", "parameter", F.year("day").alias("year"), "day", "level",
-                    (F.round("level", 9) > F.col("safe_threshold")).alias("above")))
+                    (F.round("level", 12) > F.col("safe_threshold")).alias("above")))
     # consecutive days less their row number give the same date
     place = F.row_number().over(Window.partitionBy(*year, "above").orderBy("day"))
     runs = (days.withColumn("run", F.date_sub("day", place)).groupBy(*year, "above", "run")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -52,14 +53,21 @@ def forecast_checks(forecast: DataFrame) -> DataFrame:
     return _report("forecast", agg, [("null_value", "null_value", "rows")])
 
 
-def _findings(table: str, df: DataFrame | None, checks: Callable[[DataFrame], DataFrame]) -> list[tuple]:
-    """The failing checks of one table. They run here, since a damaged file only shows when it is read."""
-    if df is not None:
-        try:
-            return [tuple(r) for r in checks(df).filter("failed > 0").collect()]
-        except (PySparkException, Py4JJavaError) as error:
-            log.warning("cannot check %s: %s", table, error)
-    return [(table, "read_failed", 1, None)]
+def _findings(tables: dict[str, Callable[[], DataFrame] | None]) -> list[tuple]:
+    """The failing checks of all tables, in one job. They run here, since a damaged file only shows when it
+    is read; the tables are then checked one by one to find out which it is."""
+    missing = [(name, "read_failed", 1, None) for name, checks in tables.items() if checks is None]
+    readable = {name: checks for name, checks in tables.items() if checks is not None}
+    if not readable:
+        return missing
+    try:
+        checked = reduce(DataFrame.unionByName, [checks() for checks in readable.values()])
+        return missing + [tuple(r) for r in checked.filter("failed > 0").collect()]
+    except (PySparkException, Py4JJavaError) as error:
+        if len(readable) > 1:
+            return missing + [row for name, checks in readable.items() for row in _findings({name: checks})]
+        log.warning("cannot check %s: %s", *readable, error)
+        return [*missing, (*readable, "read_failed", 1, None)]
 
 
 def quality_report(readings: DataFrame | None, forecast: DataFrame | None, spark: SparkSession | None = None,
@@ -69,8 +77,8 @@ def quality_report(readings: DataFrame | None, forecast: DataFrame | None, spark
     ``raw`` checks landed rows, where the time is still text (null, empty or unparsable counts as null)."""
     spark = spark or (readings or forecast).sparkSession
     ts = AF.parse_timestamp("timestamp") if raw else None
-    found = (_findings("readings", readings, lambda df: null_checks(df, ts))
-             + _findings("forecast", forecast, forecast_checks))
+    found = _findings({"readings": readings and (lambda: null_checks(readings, ts)),
+                       "forecast": forecast and (lambda: forecast_checks(forecast))})
     return spark.createDataFrame(found, S.QUALITY_REPORT)
 
 

@@ -576,7 +576,7 @@ days AS (
   SELECT location, parameter, CAST(timezone('UTC', "timestamp") AS DATE) AS day, avg(value) AS level
   FROM history WHERE "timestamp" IS NOT NULL AND unit = 'ug/m3' AND value >= 0 AND NOT isnan(value)
   GROUP BY 1, 2, 3),
-marked AS (SELECT d.*, round(level, 9) > safe_threshold AS above FROM days d JOIN safe USING (parameter)),
+marked AS (SELECT d.*, round(level, 12) > safe_threshold AS above FROM days d JOIN safe USING (parameter)),
 -- days up to and with the day since the last calm or missing one, by comparing all pairs within a year
 runs AS (
   SELECT a.location, a.parameter, a.day, count(*) AS length
