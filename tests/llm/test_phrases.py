@@ -48,6 +48,19 @@ def test_collocations(spark, monkeypatch):
     assert phrases.collocations(docs.where("doc_id < 0")).count() == 0
 
 
+def test_every_text_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    docs = spark.range(40).selectExpr("'en' as lang", "'so it goes, ' || id as text").mapInArrow(count, "lang string, text string")
+    assert [r["phrase"] for r in phrases.collocations(docs).collect()] == ["so it goes"]
+    assert reads.value == 40
+
+
 def test_trie_follows_every_phrase():
     rnd = np.random.default_rng(2)
     made = sorted({" ".join(f"w{int(x)}" for x in rnd.zipf(1.3, rnd.integers(1, 5)) % 5000) for _ in range(20_000)})
