@@ -3,6 +3,7 @@ runs Python per row; filters and column pruning reach the Parquet scans."""
 
 import pytest
 
+from aerolake.operators import spatial as SP
 from aerolake.plans import batch as B
 from tests.helpers import data_dir
 
@@ -40,3 +41,15 @@ def test_refinement_pushes_filters_and_prunes(spark):
 def test_top_k_is_limited_before_the_shuffle(spark):
     plan = _plan(B.nearest_grid_cells(spark, data_dir(SF)))
     assert "WindowGroupLimit" in plan
+
+
+def test_site_weather_is_not_shuffled_by_site(spark):
+    """The weather of all sites is many times that of the cells, so only the cells' may be shuffled."""
+    near = spark.createDataFrame([(1.0, 2.0, 1.0, 2.0, 5.0), (1.0, 2.0, 1.0, 2.5, 50.0)],
+                                 "latitude double, longitude double, grid_lat double, grid_lon double, distance_km double")
+    forecast = spark.createDataFrame(
+        [("temp_2m", 280.0, "2026-06-01T00:00:00", 1.0, 2.0, "20260601", "00")],
+        "variable string, value double, forecast_time string, grid_lat double, grid_lon double, cycle_date string, cycle_hour string")
+    weather = SP.idw_interpolate(near, forecast)
+    assert "hashpartitioning(latitude" not in weather._jdf.queryExecution().executedPlan().toString()
+    assert [(r["value"], r["cells_used"]) for r in weather.collect()] == [(280.0, 1)]
