@@ -53,3 +53,12 @@ def test_site_weather_is_not_shuffled_by_site(spark):
     weather = SP.idw_interpolate(near, forecast)
     assert "hashpartitioning(latitude" not in weather._jdf.queryExecution().executedPlan().toString()
     assert [(r["value"], r["cells_used"]) for r in weather.collect()] == [(280.0, 1)]
+
+
+def test_wide_forecast_takes_one_aggregation(spark):
+    rows = [("temp_2m", 280.0), ("temp_2m", None), ("dew_point_2m", None)]
+    forecast = spark.createDataFrame(rows, "variable string, value double").selectExpr(
+        "*", "1D as grid_lat", "2D as grid_lon", "'t' as forecast_time", "'20260601' as cycle_date", "'00' as cycle_hour")
+    wide = SP.pivot_weather(forecast, ["temp_2m", "dew_point_2m"])
+    assert _plan(wide).count("Exchange hashpartitioning") == 1
+    assert [tuple(r)[-2:] for r in wide.collect()] == [(280.0, None)]
