@@ -62,3 +62,11 @@ def test_wide_forecast_takes_one_aggregation(spark):
     wide = SP.pivot_weather(forecast, ["temp_2m", "dew_point_2m"])
     assert _plan(wide).count("Exchange hashpartitioning") == 1
     assert [tuple(r)[-2:] for r in wide.collect()] == [(280.0, None)]
+
+
+def test_neighbour_search_is_dealt_over_all_tasks(spark):
+    """A few bytes of sites meet very many cells, so the search must not end up in one task."""
+    sites = spark.range(200).selectExpr("id / 100D as latitude", "id / 90D as longitude").distinct()
+    cells = spark.range(400).selectExpr("floor(id / 20) / 4D as grid_lat", "id % 20 / 4D as grid_lon")
+    found = SP.radius_join(sites, cells)
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

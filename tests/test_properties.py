@@ -66,3 +66,15 @@ def test_dedup_independent_of_partitioning(spark, parts):
     assert got == base
     again = R.refine_readings(raw_df(spark, rows).union(raw_df(spark, rows))).orderBy("location", "timestamp").collect()
     assert again == base
+
+
+def test_nearest_cells_equal_a_search_of_the_whole_radius(spark):
+    """Sites on a dense grid, at its edge, among scattered cells and far from any; equal distances included."""
+    sites = [(x / 4, y / 4) for x in range(-6, 14) for y in range(-6, 14)] + [(20.1, 20.1), (60.0, 60.0)]
+    cells = [(x / 4, y / 4) for x in range(8) for y in range(8)] + [(20.0, 20.0), (20.5, 20.0), (21.0, 21.0)]
+    s = spark.createDataFrame(sites, "latitude double, longitude double")
+    c = spark.createDataFrame(cells, "grid_lat double, grid_lon double")
+    whole = SP.rank_neighbours(SP.radius_join(s, c))
+    columns = ["latitude", "longitude", "rank", "grid_lat", "grid_lon"]
+    got = sorted(tuple(r) for r in SP.nearest_grid_join(s, c).select(*columns).collect())
+    assert got == sorted(tuple(r) for r in whole.select(*columns).collect())
