@@ -82,14 +82,24 @@ def quality_report(readings: DataFrame | None, forecast: DataFrame | None, spark
     return spark.createDataFrame(found, S.QUALITY_REPORT)
 
 
+def _fingerprint(columns: list[str], names: list[str]) -> list[F.Column]:
+    """Two independent hashes of ``columns``. Hashing skips nulls, so which columns are null is hashed too."""
+    nulls = [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(F.lit(seed), *nulls, *columns).alias(name) for seed, name in enumerate(names)]
+
+
 def duplicate_counts(table: str, df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows, distinct keys (nulls equal), extra copies and exact copies of one table.
 
     One pass: distinct whole rows with their multiplicity (combined map-side), then distinct keys
     over those, then a one-row total, so the table is scanned once and copies of a hot key are
-    collapsed before each shuffle."""
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = whole.groupBy(*keys).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"))
+    collapsed before each shuffle. Rows and keys are told apart by 128 bits of hashes, which take far less
+    memory than their texts."""
+    rest = [c for c in df.columns if c not in keys]
+    key = ["_k0", "_k1"]
+    hashed = df.select(*_fingerprint(keys, key), *_fingerprint(rest, ["_r0", "_r1"]))
+    whole = hashed.groupBy(*hashed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = whole.groupBy(*key).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"))
     tot = per_key.agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("distinct_keys"),
                       F.sum("_distinct_rows").alias("distinct_rows"))
     return tot.select(F.lit(table).alias("table_name"),

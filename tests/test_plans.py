@@ -3,6 +3,7 @@ runs Python per row; filters and column pruning reach the Parquet scans."""
 
 import pytest
 
+from aerolake.operators import quality as Q
 from aerolake.operators import spatial as SP
 from aerolake.plans import batch as B
 from tests.helpers import data_dir
@@ -70,3 +71,10 @@ def test_neighbour_search_is_dealt_over_all_tasks(spark):
     cells = spark.range(400).selectExpr("floor(id / 20) / 4D as grid_lat", "id % 20 / 4D as grid_lon")
     found = SP.radius_join(sites, cells)
     assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_duplicates_are_counted_without_shuffling_texts(spark):
+    rows = [("a", None, 1.0), (None, "a", 1.0), ("a", None, 1.0), ("a", "", 0.0), ("a", None, -2.0), (None, None, None)]
+    counts = Q.duplicate_counts("t", spark.createDataFrame(rows, "place string, kind string, value double"), ["place", "kind"])
+    assert [tuple(r) for r in counts.collect()] == [("t", 6, 4, 2, 1)]
+    assert "hashpartitioning(place" not in _plan(counts)
