@@ -19,6 +19,7 @@ from aerolake.streaming import consumers as C
 READING_KEY = ["location", "parameter", "timestamp"]
 ARCHIVED = T.StructType([*C.ARCHIVE_SCHEMA.fields, S.READING_STREAM["arrival_time"]])
 EPISODE_GAP_HOURS = 6
+BATCH_BYTES = 512 << 20  # of archive files in one batch
 _HAZARDS = T.StructType([S.REFINED_READINGS[c] for c in ("location", "parameter", "timestamp", "value")])
 _RUNS = T.StructType([*_HAZARDS.fields[:2], T.StructField("started_at", T.TimestampType()),
                       T.StructField("ended_at", T.TimestampType()), T.StructField("hazards", T.LongType()),
@@ -71,7 +72,9 @@ def live_feed(spark: SparkSession, polls: str, root: str, max_files_per_trigger:
                                f"{root}/_checkpoints/archive", now, with_arrival=True)
 
     def refine(now: bool) -> StreamingQuery:
-        records = spark.readStream.schema(ARCHIVED).option("maxFilesPerTrigger", files).json(archive)
+        # Every batch renews the days it touches, and the archive has a file for each day and writing task: counted
+        # in files, the batches and so the renewals of a day would grow with the number of tasks.
+        records = spark.readStream.schema(ARCHIVED).option("maxBytesPerTrigger", BATCH_BYTES).json(archive)
         writer = records.writeStream.foreachBatch(lambda batch, _id: refine_archived(batch, refined))
         return C.start(writer.option("checkpointLocation", f"{root}/_checkpoints/refined"), now, "5 minutes")
 

@@ -103,3 +103,14 @@ def test_late_hazards_join_episodes(spark, tmp_dir):
         got = {(r.location, r.parameter, r.started_at.timestamp() / 3600, r.ended_at.timestamp() / 3600, r.hazards, r.peak_value)
                for r in live.read_episodes(spark, root).collect()}
         assert got == want
+
+
+def test_live_feed_refines_many_small_files_at_once(spark, tmp_dir):
+    """Each batch renews whole days, so the number of batches must not follow the number of archive files."""
+    polls = [(i, 2, f"2026-06-0{i} 11:00:00", 200, body((i, "2026-06-01T10:00:00Z", 9.0, 1.0, 2.0))) for i in (1, 2, 3)]
+    rows = spark.createDataFrame(polls, "response_id long, parameter_id int, t string, status int, body string").select(
+        "response_id", "parameter_id", F.to_timestamp("t").alias("fetched_at"), "status", "body")
+    landed(rows, f"{tmp_dir}/polls", 3)
+    live.live_feed(spark, f"{tmp_dir}/polls", tmp_dir, max_files_per_trigger=1)
+    assert live.read_refined(spark, f"{tmp_dir}/refined").count() == 3
+    assert spark.read.parquet(f"{tmp_dir}/refined/versions").select("version").distinct().count() == 1
