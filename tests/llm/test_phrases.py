@@ -61,6 +61,33 @@ def test_every_text_is_read_once(spark):
     assert reads.value == 40
 
 
+def test_passages_are_handed_over_one_at_a_time(spark, monkeypatch):
+    most = spark.sparkContext.accumulator(0)
+    own = phrases._passages
+
+    def counted(batches):
+        def look():
+            for batch in batches:
+                most.add(batch.num_rows > 1)
+                yield batch
+        return own(look())
+
+    monkeypatch.setattr(phrases, "_passages", counted)
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    docs = spark.createDataFrame([(lang, "so it goes " * 20) for lang in "abcd"], "lang string, text string").coalesce(1)
+    assert phrases.collocations(docs).count() > 0
+    assert most.value == 0 and spark.conf.get(name) == before
+
+
+def test_sets_of_hashes_are_small_and_seldom_wrong(spark):
+    hashes = np.random.default_rng(5).integers(0, 1 << 64, 120_000, np.uint64)
+    known, others = hashes[:20_000], hashes[20_000:]
+    own = phrases.HashSet.of(spark.createDataFrame([(int(k),) for k in known.view(np.int64)], "key long"))
+    assert own.may_hold(known).all() and own.may_hold(others).mean() < 0.005
+    assert own.bits.nbytes <= 8 * len(known)
+
+
 def test_trie_follows_every_phrase():
     rnd = np.random.default_rng(2)
     made = sorted({" ".join(f"w{int(x)}" for x in rnd.zipf(1.3, rnd.integers(1, 5)) % 5000) for _ in range(20_000)})
