@@ -4,8 +4,10 @@ runs Python per row; filters and column pruning reach the Parquet scans."""
 import pytest
 
 from aerolake.operators import quality as Q
+from aerolake.operators import refine as R
 from aerolake.operators import spatial as SP
 from aerolake.plans import batch as B
+from aerolake.session import load_source
 from tests.helpers import data_dir
 
 SF = "sf0.01"
@@ -78,3 +80,12 @@ def test_duplicates_are_counted_without_shuffling_texts(spark):
     counts = Q.duplicate_counts("t", spark.createDataFrame(rows, "place string, kind string, value double"), ["place", "kind"])
     assert [tuple(r) for r in counts.collect()] == [("t", 6, 4, 2, 1)]
     assert "hashpartitioning(place" not in _plan(counts)
+
+
+@pytest.mark.parametrize("compat", [False, True])
+def test_files_are_not_sorted_whole_for_deduplication(spark, compat):
+    """A part of a file can unpack to gigabytes, so rows are dealt out by key before any sort, and only once."""
+    for table, refine in (("raw_readings", R.refine_readings), ("raw_forecast", R.refine_forecast)):
+        plan = _plan(refine(load_source(spark, data_dir(SF), table), compat=compat))
+        assert "Sort" in plan and plan.rindex("Exchange") > plan.rindex("Sort")
+        assert plan.count("Exchange hashpartitioning") == 1
