@@ -1,9 +1,7 @@
 """Tokens of two vocabularies aligned in the same texts, for moving a model from one to the other.
 
 Each text is encoded whole by both: vocabulary A splits text into bytes, vocabulary B into pieces that
-mark a blank before a word. Where both have a token that starts with a blank at the same byte, the text is
-cut, which leaves short windows, mostly words. Windows repeat, so their alignments are remembered by
-their token ids. In a window, the offsets where tokens of both end cut the tokens into groups, and tokens
+mark a blank before a word. The offsets where tokens of both end cut the tokens into groups, and tokens
 whose bytes overlap are linked."""
 
 from __future__ import annotations
@@ -11,7 +9,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +21,6 @@ from pyspark.sql import types as T
 from aerolake.llm.tokens import default_vocabulary, encoding
 from aerolake.session import materialize
 
-REMEMBERED = 12 << 20        # bytes of ids in the windows that a process remembers, then it starts afresh
 OUTPUT_AT_ONCE = 8 << 20     # characters of groups that a task holds
 BROADCAST_PAIRS = 2_000_000  # up to so many counts are sent to every task, more are shuffled
 B_BITS = 32                  # a pair of ids is one number, with the id of B in the lower bits
@@ -36,55 +32,18 @@ def default_pieces() -> str:
 
 
 class _Vocabularies:
-    """Both vocabularies, loaded once in each process, and the alignments of windows met so far. Ids of B
-    follow those of A here, so that a window's ids are one key."""
+    """Both vocabularies, loaded once in each process."""
 
     def __init__(self, a: str, b: str):
         self.a, self.b = encoding(a), sentencepiece.SentencePieceProcessor(model_file=b)
-        self.first_b = self.a.n_vocab
-        a_bytes = [self.a.decode_single_token_bytes(i) for i in range(self.first_b)]
+        a_bytes = [self.a.decode_single_token_bytes(i) for i in range(self.a.n_vocab)]
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i in range(self.b.get_piece_size()) for piece in [self.b.id_to_piece(i)]]
-        self.sizes = np.fromiter(map(len, a_bytes + self.b_bytes), np.int64)
-        self.blank = np.array([x.startswith(b" ") for x in a_bytes + self.b_bytes])
+        self.a_sizes, self.b_sizes = (np.fromiter(map(len, x), np.int32) for x in (a_bytes, self.b_bytes))
         # ids as text after the sign that separates them: a comma, or the one that opens their side of a group
-        numbers = [*map(str, range(self.first_b)), *map(str, range(len(self.b_bytes)))]
-        self.names = ["," + n for n in numbers] + [";|"[i >= self.first_b] + n for i, n in enumerate(numbers)]
-        self.name_sizes = np.fromiter(map(len, self.names), np.int64)
-        self.forget()
-
-    def forget(self) -> None:
-        self.groups: dict[bytes, str] = {}
-        self.links: dict[bytes, bytes] = {}
-        self.held = 0
-
-    def align(self, windows: list[bytes]) -> None:
-        """Remember the groups of each window as text, and its links as packed pairs.
-
-        The windows are aligned end to end: each starts and ends at the same byte for both vocabularies."""
-        ids = np.frombuffer(b"".join(windows), np.int32)
-        number = np.fromiter(map(len, windows), np.int64, len(windows)) // 4
-        window = np.repeat(np.arange(len(windows)), number)
-        of_a = ids < self.first_b
-        a, b = ids[of_a], ids[~of_a]
-        a_end, b_end = np.cumsum(self.sizes[a]), np.cumsum(self.sizes[b])
-        ends = np.union1d(a_end, b_end)  # up to each of them lie the bytes that one link shares
-        at_a, at_b = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
-        links = (a[at_a].astype(np.int64) << B_BITS | (b[at_b] - self.first_b)).tobytes()
-        link_ends = 8 * np.cumsum(np.bincount(window[of_a][at_a], minlength=len(windows)))
-
-        group_end = ends[(a_end[at_a] == ends) & (b_end[at_b] == ends)]
-        a_group, b_group = np.searchsorted(group_end, a_end), np.searchsorted(group_end, b_end)
-        order = np.empty(len(ids), np.int64)
-        for own, group, before in ((a, a_group, np.searchsorted(b_group, a_group)),
-                                   (b, b_group, np.searchsorted(a_group, b_group, side="right"))):
-            opens = np.diff(group, prepend=-1) > 0
-            order[np.arange(len(own)) + before] = own + opens * len(self.sizes)
-        text = "".join(map(self.names.__getitem__, order.tolist()))
-        text_ends = np.cumsum(self.name_sizes[order])[np.cumsum(number) - 1]
-        for key, (i, j), (k, n) in zip(windows, pairwise([0, *text_ends.tolist()]), pairwise([0, *link_ends.tolist()])):
-            self.groups[key], self.links[key] = text[i + 1:j], links[k:n]
-        self.held += 4 * len(ids)
+        most = max(len(a_bytes), len(self.b_bytes))
+        self.names = [sign + str(i) for sign in ",;|" for i in range(most)]
+        self.signs = most * np.arange(3)
 
     def aligned(self, text: str) -> tuple[int, int, str, np.ndarray]:
         """The numbers of tokens, the groups and the links of a text; none where its tokens change it."""
@@ -92,23 +51,23 @@ class _Vocabularies:
         a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
         if not text or b"".join(map(self.b_bytes.__getitem__, b)) != whole or self.a.decode_bytes(a) != whole:
             return 0, 0, "", np.empty(0, np.int64)
-        both = np.array(a, np.int32), np.array(b, np.int32) + np.int32(self.first_b)
-        ends = [np.cumsum(self.sizes[ids]) for ids in both]
-        marked = [(end - self.sizes[ids])[self.blank[ids]] for ids, end in zip(both, ends)]
-        shared = np.intersect1d(*marked, assume_unique=True)
-        shared = shared[shared > 0]
-        cuts = [np.concatenate([[0], np.searchsorted(end, shared) + 1, [len(end)]]) for end in ends]
-        # the ids in order of their windows, in each those of A first
-        order = np.empty(len(a) + len(b), np.int32)
-        order[np.arange(len(a)) + np.repeat(cuts[1][:-1], np.diff(cuts[0]))] = both[0]
-        order[np.arange(len(b)) + np.repeat(cuts[0][1:], np.diff(cuts[1]))] = both[1]
-        packed = order.tobytes()
-        windows = [packed[i:j] for i, j in pairwise((4 * (cuts[0] + cuts[1])).tolist())]
-        if self.held > REMEMBERED:
-            self.forget()
-        self.align([*set(windows).difference(self.groups)])
-        links = np.frombuffer(b"".join(map(self.links.__getitem__, windows)), np.int64)
-        return len(a), len(b), ";".join(map(self.groups.__getitem__, windows)), links
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
+        a_end, b_end = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        ends_a, ends_b = np.zeros((2, len(whole) + 1), bool)  # for each offset in the text
+        ends_a[a_end] = ends_b[b_end] = True
+        a_before, b_before = (np.cumsum(x, dtype=np.int32) for x in (ends_a, ends_b))  # tokens that end there or earlier
+        ends = np.flatnonzero(ends_a | ends_b)  # up to each of them lie the bytes that one link shares
+        links = a[a_before[ends - 1]] << B_BITS | b[b_before[ends - 1]]
+
+        cuts = np.flatnonzero(ends_a & ends_b)  # where groups end
+        a_first, b_first = (np.concatenate([[0], before[cuts]]) for before in (a_before, b_before))
+        # the ids in order of their groups, in each those of A first
+        order = np.empty(len(a) + len(b), np.int64)
+        a[a_first[:-1]] += self.signs[1]
+        b[b_first[:-1]] += self.signs[2]
+        order[np.arange(len(a)) + np.repeat(b_first[:-1], np.diff(a_first))] = a
+        order[np.arange(len(b)) + np.repeat(a_first[1:], np.diff(b_first))] = b
+        return len(a), len(b), "".join(map(self.names.__getitem__, order.tolist()))[1:], links
 
 
 @lru_cache(1)

@@ -75,3 +75,11 @@ def test_repeated_ids_and_shuffled_counts(spark, monkeypatch):
         results.append(sorted(map(str, rows.collect())))
     assert results[0] == results[1] and len(results[0]) == 4
     assert alignment.token_groups(docs.where(F.lit(False))).count() == 0
+
+
+def test_memory_does_not_grow_with_the_texts():
+    both = alignment._Vocabularies(default_vocabulary(), alignment.default_pieces())
+    sizes = lambda: {name: len(held) for name, held in vars(both).items() if isinstance(held, (dict, list, set))}
+    before = sizes()
+    assert both.aligned("one two three")[0] == 3
+    assert sizes() == before
